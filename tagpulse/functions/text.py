@@ -79,4 +79,4 @@ def hour_of_timestamp_text(col: Column | str) -> Column:
 def yyyymmdd_to_date(col: Column | str) -> Column:
     """Date of an 8-digit ``yyyyMMdd`` text; null unless it is a real date."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))

@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.operators.events import normalize_events
+from tagpulse.plans import approximate as AP
+from tagpulse.plans import attendee_analytics as AA
+from tagpulse.plans import dictionary_quality as DQ
+from tagpulse.plans import event_analytics as EA
+from tagpulse.plans import log_activity as LA
 from tagpulse.plans import reports as R
 from tagpulse.plans.common import vocabulary_hits
 from tagpulse.sources import dictionaries as D
@@ -135,3 +140,151 @@ def attendee_ranking_distinct_events(spark: SparkSession, base_dir: str) -> Data
     return R.attendee_ranking(
         *_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines"), distinct_events=True
     )
+
+
+# Log activity --------------------------------------------------------------
+
+def city_day_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.city_day_line_counts(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines"))
+
+
+def keyword_day_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.keyword_day_line_counts(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines"))
+
+
+def top_keywords_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.top_keywords_per_city(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines"))
+
+
+def city_keyword_active_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.city_keyword_active_days(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines"))
+
+
+def new_keywords_per_city_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.new_keywords_per_city_day(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines"))
+
+
+def hourly_city_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.hourly_city_line_counts(*_t(spark, base_dir, "log_lines", "city_lines"))
+
+
+def untagged_line_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.untagged_line_share(*_t(spark, base_dir, "log_lines", "tag_lines"))
+
+
+def unknown_city_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.unknown_city_ids(*_t(spark, base_dir, "log_lines", "city_lines"))
+
+
+def repeated_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.repeated_log_lines(*_t(spark, base_dir, "log_lines"))
+
+
+def late_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.late_log_lines(*_t(spark, base_dir, "log_lines"))
+
+
+def file_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.file_arrival_lag(*_t(spark, base_dir, "log_lines"))
+
+
+# Dictionary quality --------------------------------------------------------
+
+def dictionary_id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DQ.dictionary_id_conflicts(*_t(spark, base_dir, "tag_lines"))
+
+
+def overridden_only_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DQ.overridden_only_keywords(*_t(spark, base_dir, "tag_lines"))
+
+
+def keyword_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DQ.keyword_variant_groups(*_t(spark, base_dir, "tag_lines"))
+
+
+def keyword_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DQ.keyword_cooccurrence(*_t(spark, base_dir, "tag_lines"))
+
+
+# Event analytics -----------------------------------------------------------
+
+def keyword_event_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EA.keyword_event_stats(*_t(spark, base_dir, "search_pages", "tag_lines"))
+
+
+def city_day_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EA.city_day_events(*_t(spark, base_dir, "search_pages", "tag_lines"))
+
+
+def event_keyword_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EA.event_keyword_fanout(*_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines"))
+
+
+def description_word_event_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EA.description_word_event_frequency(*_t(spark, base_dir, "search_pages", "tag_lines"))
+
+
+def paging_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EA.paging_repeats(*_t(spark, base_dir, "search_pages"))
+
+
+def search_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EA.search_coverage(*_t(spark, base_dir, "tag_lines", "search_pages"))
+
+
+def event_city_dictionary_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EA.event_city_dictionary_match(*_t(spark, base_dir, "search_pages", "tag_lines", "city_lines"))
+
+
+def log_event_keyword_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EA.log_event_keyword_matches(
+        *_t(spark, base_dir, "log_lines", "tag_lines", "city_lines", "search_pages")
+    )
+
+
+# Attendee analytics --------------------------------------------------------
+
+def attendee_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AA.attendee_name_conflicts(*_t(spark, base_dir, "attendee_pages"))
+
+
+def events_without_attendees(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AA.events_without_attendees(*_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines"))
+
+
+def attendance_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AA.attendance_gaps(*_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines"))
+
+
+def user_keyword_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AA.user_keyword_affinity(*_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines"))
+
+
+def city_attendee_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AA.city_attendee_reach(*_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines"))
+
+
+def attendee_event_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AA.attendee_event_components(
+        spark, *_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines")
+    )
+
+
+# Approximate ---------------------------------------------------------------
+
+def approx_distinct_keywords_per_city_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_distinct_keywords_per_city_day(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines"))
+
+
+def approx_distinct_attendees_per_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_distinct_attendees_per_keyword(
+        *_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines")
+    )
+
+
+def approx_top_description_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_top_description_words(*_t(spark, base_dir, "search_pages", "tag_lines"))
+
+
+def approx_attendance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_attendance_quantiles(*_t(spark, base_dir, "search_pages", "tag_lines"))

@@ -57,13 +57,14 @@ def classify_log_lines(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_log_lines(log_lines: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def parse_log_lines(log_lines: DataFrame, keep_arrival: bool = False, keep_line: bool = False) -> DataFrame:
     """Well-formed lines as ``file_name, line_no, ts_raw, day, city_id, tags_id, n_fields``.
 
     Repeated lines are kept: each row of the input gives at most one row.
-    ``keep_arrival`` also keeps ``arrived_at`` for incremental consumers.
+    ``keep_arrival`` also keeps ``arrived_at`` for incremental consumers and
+    ``keep_line`` the raw text.
     """
-    cols = PARSED_COLUMNS + (["arrived_at"] if keep_arrival else [])
+    cols = PARSED_COLUMNS + (["arrived_at"] if keep_arrival else []) + (["line"] if keep_line else [])
     return classify_log_lines(log_lines).where(F.col("reason").isNull()).select(*cols)
 
 

@@ -19,5 +19,6 @@ def java_split_sql(expr: str, sep_char: str) -> str:
 
 
 def with_ctes(*ctes: str) -> str:
-    """Join ``name AS (...)`` definitions into one ``WITH`` clause."""
-    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
+    """Join ``name AS (...)`` definitions into one ``WITH`` clause, each once."""
+    unique = list(dict.fromkeys(c.strip() for c in ctes))
+    return "WITH " + ",\n".join(unique) + "\n"
