@@ -16,12 +16,15 @@ from tagpulse.plans import attendee_analytics as AA
 from tagpulse.plans import dictionary_quality as DQ
 from tagpulse.plans import event_analytics as EA
 from tagpulse.plans import log_activity as LA
+from tagpulse.plans import merge as MERGE
 from tagpulse.plans import reports as R
+from tagpulse.plans import run as RUN
 from tagpulse.plans.common import vocabulary_hits
 from tagpulse.sources import dictionaries as D
 from tagpulse.sources import logs as L
 from tagpulse.sources import pages as P
-from tagpulse.sources.tables import read_table
+from tagpulse.session import fresh_dir
+from tagpulse.sources.tables import load_inputs, read_table
 
 
 def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -288,3 +291,18 @@ def approx_top_description_words(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_attendance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return AP.approx_attendance_quantiles(*_t(spark, base_dir, "search_pages", "tag_lines"))
+
+
+# Runs that write -----------------------------------------------------------
+
+def run_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all three reports into a fresh folder under the shared folder."""
+    return RUN.run_reports(spark, load_inputs(spark, base_dir), fresh_dir(spark, "reports"))
+
+
+def merge_daily_city_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the log file by file, by arrival day, into a fresh stored table."""
+    log_lines, tag_lines, city_lines = _t(spark, base_dir, "log_lines", "tag_lines", "city_lines")
+    return MERGE.merge_by_arrival_day(
+        spark, log_lines, tag_lines, city_lines, fresh_dir(spark, "daily-keywords")
+    )
