@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
 ASCII_SPACE_CLASS = r"[ \t\n\x0B\f\r]"
+ASCII_SPACE_CHARS = " \t\n\x0b\f\r"
 
 
 def _empty() -> Column:
@@ -23,18 +24,18 @@ def _empty() -> Column:
 
 
 def split_fields(col: Column | str, sep: str) -> Column:
-    """Split ``col`` on every occurrence of the literal ``sep``.
+    """Split ``col`` on every occurrence of the single character ``sep``.
 
     ``'a,,b,'`` gives ``['a', '', 'b']``; ``''`` gives ``['']``; a value made
-    only of separators gives ``[]``; null stays null.
+    only of separators gives ``[]``; null stays null.  Trailing separators
+    are cut with a character trim, not a regular expression.
     """
     c = F.col(col) if isinstance(col, str) else col
-    quoted = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    stripped = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", _empty())
-        .otherwise(F.split(stripped, quoted, -1))
+        .otherwise(F.split(stripped, re.escape(sep), -1))
     )
 
 
@@ -46,7 +47,7 @@ def tokenize(col: Column | str) -> Column:
     punctuation and non-ASCII spaces are kept inside words.
     """
     c = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(c, f"{ASCII_SPACE_CLASS}+\\z", "")
+    stripped = F.rtrim(c, F.lit(ASCII_SPACE_CHARS))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", _empty())

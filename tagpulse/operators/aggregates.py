@@ -78,8 +78,14 @@ def gather_top_words(ranked: DataFrame) -> DataFrame:
 
 
 def attendee_counts(weighted_entries: DataFrame) -> DataFrame:
-    """Per user id (null ids form one group): summed ``weight`` and smallest name."""
-    return weighted_entries.groupBy("user_id").agg(
+    """Per user id (null ids form one group): summed ``weight`` and smallest name.
+
+    Weights are first summed per (user id, name) in a hash aggregate, so the
+    string minimum, which Spark aggregates by sorting, only sees one row per
+    distinct pair instead of one per entry.
+    """
+    pairs = weighted_entries.groupBy("user_id", "user_name").agg(F.sum("weight").alias("weight"))
+    return pairs.groupBy("user_id").agg(
         F.min("user_name").alias("user_name"),
         F.sum("weight").cast("bigint").alias("occurrences"),
     )

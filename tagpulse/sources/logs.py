@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import day_prefix, parse_int64, split_fields
+from tagpulse.operators.barrier import compute_once
 from tagpulse.sources.sqltext import java_split_sql, with_ctes
 
 TIMESTAMP_FIELD = 1
@@ -35,17 +36,13 @@ def classify_log_lines(log_lines: DataFrame) -> DataFrame:
     fields = log_lines.select(
         "file_name", "line_no", "arrived_at", "line", split_fields("line", "\t").alias("fields")
     )
-    ts_raw = F.get(F.col("fields"), TIMESTAMP_FIELD)
-    city_text = F.get(F.col("fields"), CITY_FIELD)
-    parsed = fields.select(
-        "file_name",
-        "line_no",
-        "arrived_at",
-        "line",
-        F.size("fields").alias("n_fields"),
-        ts_raw.alias("ts_raw"),
-        parse_int64(city_text).alias("city_id"),
-        F.get(F.col("fields"), TAGS_FIELD).alias("tags_id"),
+    parsed = compute_once(
+        fields,
+        drop=("fields",),
+        n_fields=F.size("fields"),
+        ts_raw=F.get(F.col("fields"), TIMESTAMP_FIELD),
+        city_id=parse_int64(F.get(F.col("fields"), CITY_FIELD)),
+        tags_id=F.get(F.col("fields"), TAGS_FIELD),
     )
     reason = (
         F.when(F.col("n_fields") < MIN_FIELDS, F.lit("too_few_fields"))

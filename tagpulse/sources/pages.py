@@ -52,14 +52,20 @@ def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok) -> DataFram
     """Keep one copy per (key, page) and decode its body.
 
     Adds ``data`` (the decoded entries) and ``good`` (the page is usable).
+    Copies of a page are identical rows, so a plain ``distinct`` removes them
+    with a hash aggregate (partial de-duplication inside each map task).
     """
-    decoded = pages.dropDuplicates([key, "page"]).select(
-        key,
-        "page",
-        "fetched_at",
-        F.from_json(
-            "body", page_schema(item), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
-        ).alias("p"),
+    decoded = (
+        pages.select(key, "page", "fetched_at", "body")
+        .distinct()
+        .select(
+            key,
+            "page",
+            "fetched_at",
+            F.from_json(
+                "body", page_schema(item), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
+            ).alias("p"),
+        )
     )
     good = (
         F.col("p").isNotNull()
@@ -88,11 +94,14 @@ def decode_attendee_pages(attendee_pages: DataFrame) -> DataFrame:
 
 
 def _entries(decoded: DataFrame, key: str) -> DataFrame:
-    return (
-        decoded.where("good")
-        .select(key, "page", F.posexplode("data").alias("pos", "e"))
-        .where(F.col("e").isNotNull())
-    )
+    """Non-null entries of good pages with their index; bad pages give no rows.
+
+    The page check sits inside the generator instead of a filter, so the
+    decoded body is computed once per page rather than once per predicate.
+    """
+    return decoded.select(
+        key, "page", F.posexplode(F.when(F.col("good"), F.col("data"))).alias("pos", "e")
+    ).where(F.col("e").isNotNull())
 
 
 def flatten_search_pages(search_pages: DataFrame) -> DataFrame:
