@@ -15,6 +15,7 @@ from tagpulse.plans import approximate as AP
 from tagpulse.plans import attendee_analytics as AA
 from tagpulse.plans import dictionary_quality as DQ
 from tagpulse.plans import event_analytics as EA
+from tagpulse.plans import learning as ML
 from tagpulse.plans import log_activity as LA
 from tagpulse.plans import merge as MERGE
 from tagpulse.plans import reports as R
@@ -306,3 +307,13 @@ def merge_daily_city_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return MERGE.merge_by_arrival_day(
         spark, log_lines, tag_lines, city_lines, fresh_dir(spark, "daily-keywords")
     )
+
+
+# Learning ------------------------------------------------------------------
+
+def attendance_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ML.attendance_model(*_t(spark, base_dir, "search_pages", "tag_lines"))
+
+
+def keyword_topic_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ML.keyword_topics(*_t(spark, base_dir, "search_pages", "tag_lines"))
