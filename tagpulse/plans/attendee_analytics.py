@@ -53,20 +53,22 @@ def events_without_attendees(search_pages: DataFrame, attendee_pages: DataFrame,
 
 
 def attendance_gaps(search_pages: DataFrame, attendee_pages: DataFrame, tag_lines: DataFrame) -> DataFrame:
-    """Stated attendance against listed entries for searched events with usable pages."""
+    """Stated attendance against listed entries for searched events with usable pages.
+
+    Entries are reduced to one row per event before any join, so an event
+    with a very long attendee list never meets the event table row by row.
+    """
     events = vocabulary_hits(search_pages, tag_lines).select("event_id").distinct()
-    listed = (
-        events.join(_events_with_good_pages(attendee_pages), "event_id")
-        .join(flatten_attendee_pages(attendee_pages), "event_id", "left")
-        .groupBy("event_id")
-        .agg(F.count("pos").alias("listed"), F.count_distinct("user_id").alias("distinct_users"))
+    listed = flatten_attendee_pages(attendee_pages).groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("listed"), F.count_distinct("user_id").alias("distinct_users")
     )
-    return listed.join(_stated_attendance(search_pages), "event_id", "left").select(
+    with_pages = events.join(_events_with_good_pages(attendee_pages), "event_id").join(listed, "event_id", "left")
+    return with_pages.join(_stated_attendance(search_pages), "event_id", "left").select(
         "event_id",
         F.col("attending_count").alias("stated"),
-        "listed",
-        "distinct_users",
-        (F.col("listed") - F.col("attending_count")).cast("bigint").alias("gap"),
+        F.coalesce("listed", F.lit(0)).cast("bigint").alias("listed"),
+        F.coalesce("distinct_users", F.lit(0)).cast("bigint").alias("distinct_users"),
+        (F.coalesce("listed", F.lit(0)) - F.col("attending_count")).cast("bigint").alias("gap"),
     )
 
 

@@ -87,3 +87,23 @@ def test_run_reports_writes_three_folders(spark, inputs, scratch):
     assert sorted(written) == sorted(l for _, l in by_report["attenders"])
     with pytest.raises(FileExistsError):
         run_reports(spark, inputs, scratch)
+
+
+def test_attenders_part_files_follow_the_ranking(spark, data_dir, scratch):
+    import glob
+
+    from tagpulse.sources.tables import load_inputs
+
+    raw = load_inputs(spark, f"{data_dir}/sf0.01")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = run_reports(spark, raw, scratch, reports=["attenders"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ordered = [r.line for r in sorted(rows, key=lambda r: r.seq)]
+    parts = sorted(glob.glob(f"{scratch}/result/attenders/part-*"))
+    assert len(parts) > 1
+    written = [line.rstrip("\n") for p in parts for line in open(p, encoding="utf-8")]
+    assert written == ordered
