@@ -18,6 +18,7 @@ from tagpulse.plans import event_analytics as EA
 from tagpulse.plans import learning as ML
 from tagpulse.plans import log_activity as LA
 from tagpulse.plans import merge as MERGE
+from tagpulse.plans import quarantine as Q
 from tagpulse.plans import reports as R
 from tagpulse.plans import run as RUN
 from tagpulse.plans.common import vocabulary_hits
@@ -317,3 +318,7 @@ def attendance_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyword_topic_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return ML.keyword_topics(*_t(spark, base_dir, "search_pages", "tag_lines"))
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.quarantine_summary(load_inputs(spark, base_dir))

@@ -9,6 +9,7 @@ from tagpulse.plans import attendee_analytics as AA
 from tagpulse.plans import dictionary_quality as DQ
 from tagpulse.plans import event_analytics as EA
 from tagpulse.plans import log_activity as LA
+from tagpulse.plans import quarantine as Q
 from tagpulse.plans import reports as R
 from tagpulse.sources import dictionaries as D
 from tagpulse.sources import logs as L
@@ -72,6 +73,7 @@ CASES = [
     (jobs.attendance_gaps, AA.ATTENDANCE_GAPS_SQL),
     (jobs.user_keyword_affinity, AA.USER_KEYWORD_AFFINITY_SQL),
     (jobs.city_attendee_reach, AA.CITY_ATTENDEE_REACH_SQL),
+    (jobs.quarantine_summary, Q.QUARANTINE_SUMMARY_SQL),
 ]
 
 
