@@ -118,9 +118,11 @@ def attendee_event_components(
 
     Min-label propagation over the bipartite event/user graph: each round an
     event takes the smallest label of its users and each user the smallest
-    label of its events.  Edges stay star-shaped (never user pairs), so a
-    huge event costs one edge per attendee.  Labels are checkpointed every
-    round to cut the lineage; rounds stop when no label changes.
+    label of its events, then jumps to its label's own label (a label is
+    always a member of the same community, so this only shortens paths).
+    Edges stay star-shaped (never user pairs), so a huge event costs one edge
+    per attendee.  Labels are checkpointed every round to cut the lineage;
+    rounds stop when no label changes.
     """
     from tagpulse.session import shared_dir
 
@@ -131,13 +133,15 @@ def attendee_event_components(
     for _ in range(max_rounds):
         event_labels = edges.join(labels, "user_id").groupBy("event_id").agg(F.min("label").alias("ev"))
         reached = edges.join(event_labels, "event_id").groupBy("user_id").agg(F.min("ev").alias("new"))
+        stepped = labels.join(reached, "user_id", "left").select(
+            "user_id",
+            F.least("label", F.coalesce("new", "label")).alias("step"),
+            F.col("label").alias("_old"),
+        )
+        hops = stepped.select(F.col("user_id").alias("step"), F.col("step").alias("_hop"))
         updated = (
-            labels.join(reached, "user_id", "left")
-            .select(
-                "user_id",
-                F.least("label", F.coalesce("new", "label")).alias("label"),
-                F.col("label").alias("_old"),
-            )
+            stepped.join(hops, "step", "left")
+            .select("user_id", F.least("step", F.coalesce("_hop", "step")).alias("label"), "_old")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
