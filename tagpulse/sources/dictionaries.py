@@ -48,29 +48,34 @@ def quarantine_dictionary_lines(tag_lines: DataFrame, city_lines: DataFrame) ->
     return one(tag_lines, "tag_lines").unionByName(one(city_lines, "city_lines"))
 
 
-def tag_entries(tag_lines: DataFrame) -> DataFrame:
-    """Every usable tags line: ``tags_id, keywords, line_no``, losers included."""
-    return (
-        _fields(tag_lines)
-        .where(F.size("fields") >= 2)
-        .select(
-            F.get(F.col("fields"), 0).alias("tags_id"),
-            split_fields(F.get(F.col("fields"), 1), ",").alias("keywords"),
-            "line_no",
+def _usable(lines: DataFrame, on_malformed: str) -> DataFrame:
+    """Split lines that have two or more fields; others are skipped or fail the job."""
+    fields = _fields(lines)
+    if on_malformed == "fail":
+        ok = F.when(F.size("fields") >= 2, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed dictionary line "), F.col("line_no").cast("string")))
         )
+        return fields.where(ok)
+    if on_malformed != "quarantine":
+        raise ValueError(f"on_malformed must be 'quarantine' or 'fail', not {on_malformed!r}")
+    return fields.where(F.size("fields") >= 2)
+
+
+def tag_entries(tag_lines: DataFrame, on_malformed: str = "quarantine") -> DataFrame:
+    """Every usable tags line: ``tags_id, keywords, line_no``, losers included."""
+    return _usable(tag_lines, on_malformed).select(
+        F.get(F.col("fields"), 0).alias("tags_id"),
+        split_fields(F.get(F.col("fields"), 1), ",").alias("keywords"),
+        "line_no",
     )
 
 
-def city_entries(city_lines: DataFrame) -> DataFrame:
+def city_entries(city_lines: DataFrame, on_malformed: str = "quarantine") -> DataFrame:
     """Every usable cities line: ``city_id, city, line_no``, losers included."""
-    return (
-        _fields(city_lines)
-        .where(F.size("fields") >= 2)
-        .select(
-            F.get(F.col("fields"), 0).alias("city_id"),
-            F.get(F.col("fields"), 1).alias("city"),
-            "line_no",
-        )
+    return _usable(city_lines, on_malformed).select(
+        F.get(F.col("fields"), 0).alias("city_id"),
+        F.get(F.col("fields"), 1).alias("city"),
+        "line_no",
     )
 
 
@@ -82,14 +87,14 @@ def last_per_key(entries: DataFrame, key: str, value: str) -> DataFrame:
     ).select(key, F.col("w.v").alias(value), F.col("w.n").alias("line_no"), "n_lines")
 
 
-def load_tag_dictionary(tag_lines: DataFrame) -> DataFrame:
+def load_tag_dictionary(tag_lines: DataFrame, on_malformed: str = "quarantine") -> DataFrame:
     """Effective keyword dictionary: ``tags_id, keywords, line_no, n_lines``."""
-    return last_per_key(tag_entries(tag_lines), "tags_id", "keywords")
+    return last_per_key(tag_entries(tag_lines, on_malformed), "tags_id", "keywords")
 
 
-def load_city_dictionary(city_lines: DataFrame) -> DataFrame:
+def load_city_dictionary(city_lines: DataFrame, on_malformed: str = "quarantine") -> DataFrame:
     """Effective city dictionary: ``city_id, city, line_no, n_lines``."""
-    return last_per_key(city_entries(city_lines), "city_id", "city")
+    return last_per_key(city_entries(city_lines, on_malformed), "city_id", "city")
 
 
 def keyword_vocabulary(tag_lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ rule they break, so one bad line never stops a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import day_prefix, parse_int64, split_fields
@@ -54,15 +54,32 @@ def classify_log_lines(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_log_lines(log_lines: DataFrame, keep_arrival: bool = False, keep_line: bool = False) -> DataFrame:
+def _fail_on(reason: Column, what: Column) -> Column:
+    """True for good rows; raises for the first bad row a task meets."""
+    return F.when(reason.isNull(), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("malformed input "), what, F.lit(": "), reason))
+    )
+
+
+def parse_log_lines(
+    log_lines: DataFrame, keep_arrival: bool = False, keep_line: bool = False, on_malformed: str = "quarantine"
+) -> DataFrame:
     """Well-formed lines as ``file_name, line_no, ts_raw, day, city_id, tags_id, n_fields``.
 
     Repeated lines are kept: each row of the input gives at most one row.
     ``keep_arrival`` also keeps ``arrived_at`` for incremental consumers and
-    ``keep_line`` the raw text.
+    ``keep_line`` the raw text.  Malformed lines are left to
+    ``quarantine_log_lines`` (``on_malformed="quarantine"``) or fail the job
+    (``"fail"``).
     """
     cols = PARSED_COLUMNS + (["arrived_at"] if keep_arrival else []) + (["line"] if keep_line else [])
-    return classify_log_lines(log_lines).where(F.col("reason").isNull()).select(*cols)
+    classified = classify_log_lines(log_lines)
+    if on_malformed == "fail":
+        where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
+        return classified.where(_fail_on(F.col("reason"), where)).select(*cols)
+    if on_malformed != "quarantine":
+        raise ValueError(f"on_malformed must be 'quarantine' or 'fail', not {on_malformed!r}")
+    return classified.where(F.col("reason").isNull()).select(*cols)
 
 
 def quarantine_log_lines(log_lines: DataFrame) -> DataFrame:

@@ -107,3 +107,17 @@ def test_attenders_part_files_follow_the_ranking(spark, data_dir, scratch):
     assert len(parts) > 1
     written = [line.rstrip("\n") for p in parts for line in open(p, encoding="utf-8")]
     assert written == ordered
+
+
+def test_strict_mode_fails_on_the_first_malformed_line(spark, inputs):
+    from tagpulse.sources.dictionaries import load_tag_dictionary
+    from tagpulse.sources.logs import parse_log_lines
+
+    with pytest.raises(Exception, match="malformed input"):
+        parse_log_lines(inputs.log_lines, on_malformed="fail").collect()
+    good = inputs.log_lines.where("line_no < 5")
+    assert parse_log_lines(good, on_malformed="fail").count() == 5
+    bad_tags = inputs.tag_lines.unionByName(spark.createDataFrame([(9, "t9")], "line_no bigint, line string"))
+    with pytest.raises(Exception, match="malformed dictionary line"):
+        load_tag_dictionary(bad_tags, on_malformed="fail").collect()
+    assert load_tag_dictionary(inputs.tag_lines, on_malformed="fail").count() == 3
