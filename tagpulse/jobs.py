@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.operators.events import normalize_events
+from tagpulse.operators import events as EV
 from tagpulse.plans import approximate as AP
 from tagpulse.plans import attendee_analytics as AA
 from tagpulse.plans import dictionary_quality as DQ
@@ -99,8 +99,8 @@ def keyword_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Event reports -------------------------------------------------------------
 
-def normalize_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalize_events(P.flatten_search_pages(*_t(spark, base_dir, "search_pages")))
+def normalize_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return EV.normalize_events(P.flatten_search_pages(*_t(spark, base_dir, "search_pages")))
 
 
 def events_for_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def visitor_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.visitor_totals_report(*_t(spark, base_dir, "search_pages", "tag_lines"))
 
 
-def word_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.word_counts_report(*_t(spark, base_dir, "search_pages", "tag_lines"))
 
 
@@ -119,7 +119,7 @@ def word_counts_nonempty(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.word_counts_report(*_t(spark, base_dir, "search_pages", "tag_lines"), drop_empty=True)
 
 
-def top_words_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.top_words_report(*_t(spark, base_dir, "search_pages", "tag_lines"))
 
 

@@ -39,7 +39,7 @@ def test_distinct_attendees_per_keyword(spark, data_dir):
 
 def test_heavy_description_words(spark, data_dir):
     base = f"{data_dir}/sf0.01"
-    totals = {r.word: r.n for r in jobs.word_counts_job(spark, base).groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    totals = {r.word: r.n for r in jobs.word_counts(spark, base).groupBy("word").agg(F.sum("n").alias("n")).collect()}
     n_all = sum(totals.values())
     got = {r.word: r.n_est for r in jobs.approx_top_description_words(spark, base).collect()}
     assert {w for w, n in totals.items() if n >= 0.001 * n_all} <= set(got)

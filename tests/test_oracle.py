@@ -34,12 +34,12 @@ CASES = [
     (jobs.daily_keywords_without_cities, R.DAILY_KEYWORDS_WITHOUT_CITIES_SQL),
     (jobs.keywords_for_one_day, R.KEYWORDS_FOR_ONE_DAY_SQL),
     (jobs.keyword_sets, R.KEYWORD_SETS_SQL),
-    (jobs.normalize_events_job, R.NORMALIZE_EVENTS_SQL),
+    (jobs.normalize_events, R.NORMALIZE_EVENTS_SQL),
     (jobs.events_for_keywords, R.EVENTS_FOR_KEYWORDS_SQL),
     (jobs.visitor_totals, R.VISITOR_TOTALS_SQL),
-    (jobs.word_counts_job, R.WORD_COUNTS_SQL),
+    (jobs.word_counts, R.WORD_COUNTS_SQL),
     (jobs.word_counts_nonempty, R.WORD_COUNTS_NONEMPTY_SQL),
-    (jobs.top_words_job, R.TOP_WORDS_SQL),
+    (jobs.top_words, R.TOP_WORDS_SQL),
     (jobs.event_summary, R.EVENT_SUMMARY_SQL),
     (jobs.event_summary_minute_days, R.EVENT_SUMMARY_MINUTE_DAYS_SQL),
     (jobs.event_attendees, R.EVENT_ATTENDEES_SQL),
