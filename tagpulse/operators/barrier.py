@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 
 def compute_once(df: DataFrame, drop: tuple[str, ...] = (), **named: Column) -> DataFrame:
-    """``df`` without ``drop`` plus the ``named`` columns, each evaluated once per row."""
+    """``df`` without ``drop`` plus the ``named`` columns, each evaluated once per row.
+
+    Only the computed values go through the generator; the other columns sit
+    beside it, so columns no consumer needs are still pruned from the scan.
+    """
     kept = [F.col(c) for c in df.columns if c not in drop]
-    row = F.struct(*kept, *[e.alias(n) for n, e in named.items()])
-    return df.select(F.inline(F.array(row)))
+    row = F.struct(*[e.alias(n) for n, e in named.items()])
+    return df.select(*kept, F.inline(F.array(row)))
