@@ -38,6 +38,9 @@ def test_top_words_is_limited_before_the_shuffle(raw):
 
 
 def test_log_scan_reads_only_needed_columns(raw):
+    import re
+
     df = R.daily_city_keywords(raw.log_lines, raw.tag_lines, raw.city_lines)
-    plan = _plan(df)
-    assert "arrived_at" not in plan.split("ReadSchema")[1].split("\n")[0] or "ReadSchema: struct<line" in plan
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"log_lines\.parquet\][^\n]*ReadSchema: (struct<[^>]*>)", plan)
+    assert scans == ["struct<line:string>"]
