@@ -121,3 +121,17 @@ def test_strict_mode_fails_on_the_first_malformed_line(spark, inputs):
     with pytest.raises(Exception, match="malformed dictionary line"):
         load_tag_dictionary(bad_tags, on_malformed="fail").collect()
     assert load_tag_dictionary(inputs.tag_lines, on_malformed="fail").count() == 3
+
+
+def test_report_lines_print_null_as_null(spark):
+    from tagpulse.sinks.text_reports import render_attendee_line, render_event_line
+
+    users = spark.createDataFrame([(None, None, 4), ("u9", None, 1)], "user_id string, user_name string, occurrences bigint")
+    assert [r[0] for r in users.select(render_attendee_line(users)).collect()] == ["((null,null),4)", "((u9,null),1)"]
+    summary = spark.createDataFrame(
+        [("2016-01-01", "A, b", "k\\t1", 5, [("x", 2), ("", 1)])],
+        "day string, city string, keyword string, total_visitors bigint, top_words array<struct<word:string,n:bigint>>",
+    )
+    assert summary.select(render_event_line(summary)).first()[0] == (
+        "(Key{day='2016-01-01', city='A, b', tag='k\\t1'},(5,[(x,2), (,1)]))"
+    )
