@@ -21,6 +21,35 @@ def read_stream(spark: SparkSession, source: str, schema: str, max_files_per_tri
     return reader.parquet(source)
 
 
+def read_text_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw text log files landing under ``source`` (any depth), in the ``log_lines`` shape.
+
+    ``file_name`` is the file's path and ``arrived_at`` its modification time,
+    both from the source's hidden file metadata; text files carry no line
+    position, so ``line_no`` is null.
+    """
+    reader = spark.readStream.format("text").option("latestFirst", "false").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(source).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_log_stream(
+    spark: SparkSession, source: str, source_format: str, max_files_per_trigger: int | None
+) -> DataFrame:
+    """Landing log files as ``log_lines`` rows: ``parquet`` tables or raw ``text`` files."""
+    if source_format == "parquet":
+        return read_stream(spark, source, LOG_LINES_SCHEMA, max_files_per_trigger)
+    if source_format == "text":
+        return read_text_log_stream(spark, source, max_files_per_trigger)
+    raise ValueError(f"source_format must be 'parquet' or 'text', not {source_format!r}")
+
+
 def start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Start ``writer``; ``available_now`` drains what has landed and stops."""
     w = writer.option("checkpointLocation", checkpoint)

@@ -20,13 +20,7 @@ from tagpulse.functions.text import yyyymmdd_to_date
 from tagpulse.operators.lookups import lookup_city, lookup_tags
 from tagpulse.plans.common import log_sql
 from tagpulse.sources.logs import QUARANTINE_COLUMNS, classify_log_lines
-from tagpulse.streaming.common import (
-    LOG_LINES_SCHEMA,
-    append_partials,
-    read_partials,
-    read_stream,
-    start,
-)
+from tagpulse.streaming.common import append_partials, read_log_stream, read_partials, start
 
 LATENESS_HOURS = 48
 
@@ -40,12 +34,14 @@ def start_daily_city_keywords(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    source_format: str = "parquet",
 ) -> list[StreamingQuery]:
     """Start the keyword stream and its quarantine stream; returns both queries.
 
     The dictionaries should be materialised (checkpointed) static tables.
+    ``source_format="text"`` reads raw log text files instead of Parquet.
     """
-    classified = classify_log_lines(read_stream(spark, source, LOG_LINES_SCHEMA, max_files_per_trigger))
+    classified = classify_log_lines(read_log_stream(spark, source, source_format, max_files_per_trigger))
     parsed = classified.where(F.col("reason").isNull()).select("city_id", "day", "tags_id")
     tagged = lookup_city(lookup_tags(parsed, tag_dictionary), city_dictionary)
     keywords = tagged.select("city", "day", F.explode("keywords").alias("keyword")).dropDuplicates(
@@ -82,9 +78,13 @@ def start_day_keyword_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
-    """Start the per day/keyword line count stream (partials under ``out``)."""
-    stream = read_stream(spark, source, LOG_LINES_SCHEMA, max_files_per_trigger)
+    """Start the per day/keyword line count stream (partials under ``out``).
+
+    With ``source_format="text"`` a line's arrival is its file's modification time.
+    """
+    stream = read_log_stream(spark, source, source_format, max_files_per_trigger)
 
     def per_keyword(batch: DataFrame) -> DataFrame:
         counted = lookup_tags(_counted_lines(batch, tag_dictionary), tag_dictionary)

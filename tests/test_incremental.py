@@ -66,3 +66,26 @@ def test_summary_and_attendee_streams_count_page_copies_once(spark, data_dir, sc
             table.repartition(2).write.mode("append").parquet(landing)
             _drain([start(landing, f"{root}/out", f"{root}/ckpt")])
         assert sorted(spark_rows(state(spark, f"{root}/out"))) == sorted(spark_rows(want))
+
+
+def test_keyword_stream_reads_landed_text_files(spark, data_dir, scratch):
+    import os
+
+    raw = load_inputs(spark, f"{data_dir}/sf0.001")
+    tags = load_tag_dictionary(raw.tag_lines).checkpoint()
+    cities = load_city_dictionary(raw.city_lines).checkpoint()
+    landing, out, ckpt = f"{scratch}/raw", f"{scratch}/out", f"{scratch}/ckpt"
+    by_file: dict[str, list[str]] = {}
+    for r in raw.log_lines.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r.file_name, []).append(r.line)
+    names = sorted(by_file)
+    for wave in (names[: len(names) // 2], names[len(names) // 2:]):
+        for name in wave:
+            path = os.path.join(landing, name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8", newline="\n") as f:
+                f.write("\n".join(by_file[name]) + "\n")
+        _drain(LK.start_daily_city_keywords(spark, landing, tags, cities, out, ckpt, 3, source_format="text"))
+    got = spark_rows(LK.stored_daily_city_keywords(spark, out))
+    want = spark_rows(R.daily_city_keywords(raw.log_lines, raw.tag_lines, raw.city_lines))
+    assert sorted(got) == sorted(want)
