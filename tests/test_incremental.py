@@ -89,3 +89,16 @@ def test_keyword_stream_reads_landed_text_files(spark, data_dir, scratch):
     got = spark_rows(LK.stored_daily_city_keywords(spark, out))
     want = spark_rows(R.daily_city_keywords(raw.log_lines, raw.tag_lines, raw.city_lines))
     assert sorted(got) == sorted(want)
+
+
+def test_replayed_batch_is_counted_once(spark, scratch):
+    from tagpulse.streaming.common import append_partials, read_partials
+
+    batch = spark.createDataFrame([("20250310", "jazz", 3), ("20250310", "rock", 1)], "day string, keyword string, lines bigint")
+    sink = append_partials({"counts": lambda df: df}, scratch)
+    sink(batch, 0)
+    sink(batch, 0)
+    sink(batch.where("keyword = 'jazz'"), 1)
+    got = read_partials(spark, scratch, "counts", "day string, keyword string, lines bigint")
+    totals = {r.keyword: r.total for r in got.groupBy("keyword").agg({"lines": "sum"}).withColumnRenamed("sum(lines)", "total").collect()}
+    assert totals == {"jazz": 6, "rock": 1}
