@@ -3,6 +3,8 @@
 ``start_daily_city_keywords`` keeps the daily city keyword set current: late
 lines count like any other (nothing is dropped for lateness) and each
 (city, day, keyword) is emitted once, de-duplicated in the stream's state.
+Lines are first de-duplicated on their narrow (city_id, day, tags_id) key, so
+only keys never seen before reach the dictionary joins and the explode.
 
 ``start_day_keyword_counts`` counts tagged lines per day and keyword, keeping
 only lines that arrive at most 48 hours after the end of their day.  The
@@ -42,8 +44,12 @@ def start_daily_city_keywords(
     ``source_format="text"`` reads raw log text files instead of Parquet.
     """
     classified = classify_log_lines(read_log_stream(spark, source, source_format, max_files_per_trigger))
-    parsed = classified.where(F.col("reason").isNull()).select("city_id", "day", "tags_id")
-    tagged = lookup_city(lookup_tags(parsed, tag_dictionary), city_dictionary)
+    keys = (
+        classified.where(F.col("reason").isNull())
+        .select("city_id", "day", "tags_id")
+        .dropDuplicates(["city_id", "day", "tags_id"])
+    )
+    tagged = lookup_city(lookup_tags(keys, tag_dictionary), city_dictionary)
     keywords = tagged.select("city", "day", F.explode("keywords").alias("keyword")).dropDuplicates(
         ["city", "day", "keyword"]
     )
