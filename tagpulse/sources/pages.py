@@ -93,8 +93,8 @@ def decode_attendee_pages(attendee_pages: DataFrame) -> DataFrame:
     return _decode(attendee_pages, "event_id", ATTENDEE_SCHEMA, lambda e: F.lit(True))
 
 
-def _entries(decoded: DataFrame, key: str) -> DataFrame:
-    """Non-null entries of good pages with their index; bad pages give no rows.
+def decoded_entries(decoded: DataFrame, key: str) -> DataFrame:
+    """Non-null entries of good decoded pages with their index; bad pages give no rows.
 
     The page check sits inside the generator instead of a filter, so the
     decoded body is computed once per page rather than once per predicate.
@@ -104,13 +104,9 @@ def _entries(decoded: DataFrame, key: str) -> DataFrame:
     ).where(F.col("e").isNotNull())
 
 
-def flatten_search_pages(search_pages: DataFrame) -> DataFrame:
-    """One typed row per event hit of every good page, repeats kept.
-
-    ``keyword, page, pos, event_id, name, description, attending_count,
-    start_time, city``; ``pos`` counts null entries too.
-    """
-    return _entries(decode_search_pages(search_pages), "keyword").select(
+def search_hits(entries: DataFrame) -> DataFrame:
+    """Typed event hits from decoded search entries."""
+    return entries.select(
         "keyword",
         "page",
         "pos",
@@ -123,15 +119,25 @@ def flatten_search_pages(search_pages: DataFrame) -> DataFrame:
     )
 
 
+def attendee_entries(entries: DataFrame) -> DataFrame:
+    """Attendee rows from decoded attendee entries."""
+    return entries.select(
+        "event_id", "page", "pos", F.col("e.id").alias("user_id"), F.col("e.name").alias("user_name")
+    )
+
+
+def flatten_search_pages(search_pages: DataFrame) -> DataFrame:
+    """One typed row per event hit of every good page, repeats kept.
+
+    ``keyword, page, pos, event_id, name, description, attending_count,
+    start_time, city``; ``pos`` counts null entries too.
+    """
+    return search_hits(decoded_entries(decode_search_pages(search_pages), "keyword"))
+
+
 def flatten_attendee_pages(attendee_pages: DataFrame) -> DataFrame:
     """One row per attendee entry of every good page: ``event_id, page, pos, user_id, user_name``."""
-    return _entries(decode_attendee_pages(attendee_pages), "event_id").select(
-        "event_id",
-        "page",
-        "pos",
-        F.col("e.id").alias("user_id"),
-        F.col("e.name").alias("user_name"),
-    )
+    return attendee_entries(decoded_entries(decode_attendee_pages(attendee_pages), "event_id"))
 
 
 def quarantine_bad_pages(search_pages: DataFrame, attendee_pages: DataFrame) -> DataFrame:

@@ -57,14 +57,27 @@ def start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return w.start()
 
 
-def append_partials(parts: dict[str, Callable[[DataFrame], DataFrame]], out: str):
-    """A ``foreachBatch`` function appending each named partial with its batch id."""
+def append_partials(
+    parts: dict[str, Callable[[DataFrame], DataFrame]],
+    out: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+):
+    """A ``foreachBatch`` function appending each named partial with its batch id.
+
+    ``prepare`` (for example decoding page bodies) runs once per micro-batch;
+    its result is persisted while the partials are written, so neither the
+    batch nor the shared preparation is computed once per partial.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, build in parts.items():
-            build(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-                "append"
-            ).parquet(f"{out}/{name}")
+        prepared = (prepare(batch) if prepare else batch).persist()
+        try:
+            for name, build in parts.items():
+                build(prepared).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
+                    "append"
+                ).parquet(f"{out}/{name}")
+        finally:
+            prepared.unpersist()
 
     return write
 

@@ -66,8 +66,9 @@ def stored_daily_city_keywords(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/keywords").select("city", "day", "keyword")
 
 
-def _counted_lines(batch: DataFrame, tag_dictionary: DataFrame) -> DataFrame:
-    parsed = classify_log_lines(batch).where(F.col("reason").isNull())
+def _counted_lines(classified: DataFrame) -> DataFrame:
+    """On-time well-formed lines counted per (day, tags_id)."""
+    parsed = classified.where(F.col("reason").isNull())
     day_end = F.date_add(yyyymmdd_to_date("day"), 1)
     deadline = F.timestamp_seconds(
         F.unix_date(day_end).cast("bigint") * 86400 + LATENESS_HOURS * 3600
@@ -92,15 +93,15 @@ def start_day_keyword_counts(
     """
     stream = read_log_stream(spark, source, source_format, max_files_per_trigger)
 
-    def per_keyword(batch: DataFrame) -> DataFrame:
-        counted = lookup_tags(_counted_lines(batch, tag_dictionary), tag_dictionary)
+    def per_keyword(classified: DataFrame) -> DataFrame:
+        counted = lookup_tags(_counted_lines(classified), tag_dictionary)
         spread = counted.select("day", "lines", F.explode(F.array_distinct("keywords")).alias("keyword"))
         return spread.groupBy("day", "keyword").agg(F.sum("lines").alias("lines"))
 
-    def quarantine(batch: DataFrame) -> DataFrame:
-        return classify_log_lines(batch).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    def quarantine(classified: DataFrame) -> DataFrame:
+        return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
-    sink = append_partials({"counts": per_keyword, "quarantine": quarantine}, out)
+    sink = append_partials({"counts": per_keyword, "quarantine": quarantine}, out, classify_log_lines)
     return start(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 

@@ -18,10 +18,11 @@ from tagpulse.operators.events import EVENT_KEY, events_for_keywords, normalize_
 from tagpulse.operators.aggregates import word_counts
 from tagpulse.plans.reports import TOP_WORDS
 from tagpulse.sources.pages import (
+    attendee_entries,
     decode_attendee_pages,
     decode_search_pages,
-    flatten_attendee_pages,
-    flatten_search_pages,
+    decoded_entries,
+    search_hits,
 )
 from tagpulse.streaming.common import (
     ATTENDEE_PAGES_SCHEMA,
@@ -49,21 +50,22 @@ def start_event_summary(
         ["keyword", "page"]
     )
 
-    def hits(batch: DataFrame) -> DataFrame:
-        return events_for_keywords(normalize_events(flatten_search_pages(batch)), vocabulary)
+    def hits(decoded: DataFrame) -> DataFrame:
+        entries = decoded_entries(decoded, "keyword")
+        return events_for_keywords(normalize_events(search_hits(entries)), vocabulary)
 
-    def totals(batch: DataFrame) -> DataFrame:
-        return hits(batch).groupBy(*EVENT_KEY).agg(
+    def totals(decoded: DataFrame) -> DataFrame:
+        return hits(decoded).groupBy(*EVENT_KEY).agg(
             F.sum("attending_count").cast("bigint").alias("attendance"), F.count(F.lit(1)).alias("hits")
         )
 
-    def words(batch: DataFrame) -> DataFrame:
-        return word_counts(hits(batch))
+    def words(decoded: DataFrame) -> DataFrame:
+        return word_counts(hits(decoded))
 
-    def bad(batch: DataFrame) -> DataFrame:
-        return decode_search_pages(batch).where(~F.col("good")).select("keyword", "page", "fetched_at")
+    def bad(decoded: DataFrame) -> DataFrame:
+        return decoded.where(~F.col("good")).select("keyword", "page", "fetched_at")
 
-    sink = append_partials({"totals": totals, "words": words, "quarantine": bad}, out)
+    sink = append_partials({"totals": totals, "words": words, "quarantine": bad}, out, decode_search_pages)
     return start(pages.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
@@ -102,16 +104,16 @@ def start_attendee_counts(
         ["event_id", "page"]
     )
 
-    def users(batch: DataFrame) -> DataFrame:
-        entries = flatten_attendee_pages(batch).join(event_weights, "event_id")
+    def users(decoded: DataFrame) -> DataFrame:
+        entries = attendee_entries(decoded_entries(decoded, "event_id")).join(event_weights, "event_id")
         return entries.groupBy("user_id").agg(
             F.sum("weight").cast("bigint").alias("occurrences"), F.min("user_name").alias("user_name")
         )
 
-    def bad(batch: DataFrame) -> DataFrame:
-        return decode_attendee_pages(batch).where(~F.col("good")).select("event_id", "page", "fetched_at")
+    def bad(decoded: DataFrame) -> DataFrame:
+        return decoded.where(~F.col("good")).select("event_id", "page", "fetched_at")
 
-    sink = append_partials({"users": users, "quarantine": bad}, out)
+    sink = append_partials({"users": users, "quarantine": bad}, out, decode_attendee_pages)
     return start(pages.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 

@@ -94,7 +94,9 @@ def test_lateness_rule_matches_reference_sql(spark, data_dir):
     from tagpulse.sources.tables import read_table
 
     base = f"{data_dir}/odd"
-    counts = LK._counted_lines(read_table(spark, base, "log_lines"), None)
+    from tagpulse.sources.logs import classify_log_lines
+
+    counts = LK._counted_lines(classify_log_lines(read_table(spark, base, "log_lines")))
     spread = (
         counts.join(load_tag_dictionary(read_table(spark, base, "tag_lines")).select("tags_id", "keywords"), "tags_id")
         .selectExpr("day", "lines", "explode(array_distinct(keywords)) AS keyword")
