@@ -7,7 +7,9 @@ The stored table lives in a folder with three parts:
 * ``quarantine/`` malformed lines of the merged files.
 
 A merge reads only files missing from the ledger, works out their triples,
-appends those the table lacks, and then records the files.  Merging a batch
+appends those the table lacks, and then records the files.  The batch is
+read in narrow passes (triples, quarantined lines, file names) instead of
+being copied, since the landed files do not change.  Merging a batch
 again therefore adds nothing, and a merge stopped before its ledger entry is
 written is simply redone: its triples are already present and filtered out.
 Nothing is ever deleted or rewritten.
@@ -54,7 +56,7 @@ def merge_log_batch(
     merge_id = uuid.uuid4().hex
     ledger = _read_if_present(spark, f"{table_dir}/files", "file_name string")
     new_lines = batch.join(ledger, "file_name", "left_anti")
-    classified = classify_log_lines(new_lines).checkpoint()
+    classified = classify_log_lines(new_lines)
 
     parsed = classified.where(F.col("reason").isNull())
     triples = daily_keywords(tagged_keys(parsed, tag_dictionary, city_dictionary))
@@ -68,7 +70,7 @@ def merge_log_batch(
     quarantined.join(known_bad, ["file_name", "line_no"], "left_anti").write.mode("errorifexists").parquet(
         f"{table_dir}/quarantine/merge={merge_id}"
     )
-    classified.select("file_name").distinct().write.mode("errorifexists").parquet(
+    new_lines.select("file_name").distinct().write.mode("errorifexists").parquet(
         f"{table_dir}/files/merge={merge_id}"
     )
 
