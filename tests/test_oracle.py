@@ -104,3 +104,24 @@ def test_lateness_rule_matches_reference_sql(spark, data_dir):
         .sum("lines")
     )
     assert_same_rows(spark_rows(spread), duck_rows(duck_for(base), LK.DAY_KEYWORD_COUNTS_SQL))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.event_summary, R.EVENT_SUMMARY_SQL),
+        (jobs.event_summary_minute_days, R.EVENT_SUMMARY_MINUTE_DAYS_SQL),
+        (jobs.file_arrival_lag, LA.FILE_ARRIVAL_LAG_SQL),
+        (jobs.quarantine_summary, Q.QUARANTINE_SUMMARY_SQL),
+    ],
+    ids=["event_summary", "event_summary_minute_days", "file_arrival_lag", "quarantine_summary"],
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, job, sql):
+    base = f"{data_dir}/sf0.001"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = spark_rows(job(spark, base))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert_same_rows(got, duck_rows(duck_for(base), sql))
