@@ -31,6 +31,24 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read dictionary text files as ``line_no, line`` with ``line_no`` ordered like the files.
+
+    The text source has no line numbers and schedules splits out of file
+    order, so the position is the struct (file path, split start, row id
+    within the split's task), taken at the scan.  It orders lines exactly as
+    they appear in the files, which is all "the last line wins" needs.
+    """
+    return spark.read.text(path).select(
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 @dataclass(frozen=True)
 class RawInputs:
     """The five raw tables of one run."""

@@ -84,3 +84,30 @@ def test_attendee_pages_decoding(spark):
     rows = [("e1", 0, body), ("e1", 0, body), ("e1", 1, '{"data": [')]
     flat = flatten_attendee_pages(_pages(spark, rows, "event_id")).orderBy("pos").collect()
     assert [(r.pos, r.user_id, r.user_name) for r in flat] == [(0, "u1", "Ann"), (1, None, "NoId"), (3, "u2", None)]
+
+
+def test_dictionary_read_from_text_files_in_many_splits(spark, data_dir, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tagpulse.sources.dictionaries import load_tag_dictionary
+    from tagpulse.sources.tables import read_dictionary_text, read_table
+
+    table = read_table(spark, f"{data_dir}/sf0.01", "tag_lines")
+    lines = [r.line for r in table.orderBy("line_no").collect()]
+    os.makedirs(f"{scratch}/tags")
+    with open(f"{scratch}/tags/tags.txt", "w", encoding="utf-8", newline="\n") as f:
+        f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        from_text = load_tag_dictionary(read_dictionary_text(spark, f"{scratch}/tags"))
+        assert from_text.rdd.getNumPartitions() >= 1
+        got = {(r.tags_id, tuple(r.keywords), r.n_lines) for r in from_text.collect()}
+        splits = spark.read.text(f"{scratch}/tags").select(F.col("_metadata.file_block_start")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {(r.tags_id, tuple(r.keywords), r.n_lines) for r in load_tag_dictionary(table).collect()}
+    assert splits > 3
+    assert got == want
