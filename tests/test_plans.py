@@ -44,3 +44,10 @@ def test_log_scan_reads_only_needed_columns(raw):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = re.findall(r"log_lines\.parquet\][^\n]*ReadSchema: (struct<[^>]*>)", plan)
     assert scans == ["struct<line:string>"]
+
+
+def test_summary_branches_share_the_decoded_pages(raw):
+    df = R.event_summary(raw.search_pages, raw.tag_lines)
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
