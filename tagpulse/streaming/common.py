@@ -82,12 +82,59 @@ def append_partials(
     return write
 
 
+def _latest_base(spark: SparkSession, out: str, name: str) -> int | None:
+    """Newest complete compaction of ``name``: the last batch id it covers."""
+    from tagpulse.sinks import files
+
+    done = []
+    for entry in files.child_names(spark, f"{out}/_base/{name}"):
+        if entry.startswith("upto=") and files.is_complete(spark, f"{out}/_base/{name}/{entry}"):
+            done.append(int(entry.split("=", 1)[1]))
+    return max(done) if done else None
+
+
 def read_partials(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    """All batch partials of ``name``, a replayed batch's repeated rows counted once."""
+    """Batch partials of ``name`` still to fold, a replayed batch's rows counted once.
+
+    When a compacted base exists, it stands for every batch up to the one it
+    covers and only newer partials are read with it.
+    """
     from tagpulse.sinks import files
 
     path = f"{out}/{name}"
     columns = [f.split()[0] for f in schema.split(",")] + ["batch_id"]
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.parquet(path).select(*columns).distinct()
+    base_upto = _latest_base(spark, out, name)
+    parts = (
+        spark.read.parquet(path).select(*columns).distinct()
+        if files.exists(spark, path)
+        else spark.createDataFrame([], schema + ", batch_id bigint")
+    )
+    if base_upto is None:
+        return parts
+    base = spark.read.parquet(f"{out}/_base/{name}/upto={base_upto}").select(*columns)
+    return base.unionByName(parts.where(F.col("batch_id") > base_upto))
+
+
+def compact_partials(
+    spark: SparkSession, out: str, name: str, schema: str, keys: list[str], sums: list[str], mins: list[str] = ()
+) -> int | None:
+    """Fold the partials of ``name`` into a base snapshot; returns the last batch covered.
+
+    Sums and minimums fold the same way however the batches are grouped, so
+    the base is read exactly like one more partial.  Nothing is deleted: old
+    partials simply stop being read.
+    """
+    from tagpulse.sinks import files
+
+    current = read_partials(spark, out, name, schema)
+    upto = current.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _latest_base(spark, out, name):
+        return upto
+    target = f"{out}/_base/{name}/upto={upto}"
+    if files.exists(spark, target):
+        return upto
+    folded = current.where(F.col("batch_id") <= upto).groupBy(*keys).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in sums], *[F.min(c).alias(c) for c in mins]
+    )
+    folded.withColumn("batch_id", F.lit(upto).cast("bigint")).write.mode("errorifexists").parquet(target)
+    return upto

@@ -22,7 +22,7 @@ from tagpulse.functions.text import yyyymmdd_to_date
 from tagpulse.operators.lookups import lookup_city, lookup_tags
 from tagpulse.plans.common import log_sql
 from tagpulse.sources.logs import QUARANTINE_COLUMNS, classify_log_lines
-from tagpulse.streaming.common import append_partials, read_log_stream, read_partials, start
+from tagpulse.streaming.common import append_partials, compact_partials, read_log_stream, read_partials, start
 
 LATENESS_HOURS = 48
 
@@ -105,6 +105,11 @@ def start_day_keyword_counts(
     return start(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
+def compact_day_keyword_counts(spark: SparkSession, out: str) -> None:
+    """Fold the per-batch day/keyword counts into a base snapshot."""
+    compact_partials(spark, out, "counts", "day string, keyword string, lines bigint", ["day", "keyword"], ["lines"])
+
+
 def day_keyword_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current counts: the sum of every batch's partial counts."""
     partials = read_partials(spark, out, "counts", "day string, keyword string, lines bigint")

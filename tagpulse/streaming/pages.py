@@ -26,6 +26,7 @@ from tagpulse.sources.pages import (
 )
 from tagpulse.streaming.common import (
     ATTENDEE_PAGES_SCHEMA,
+    compact_partials,
     SEARCH_PAGES_SCHEMA,
     append_partials,
     read_partials,
@@ -34,6 +35,9 @@ from tagpulse.streaming.common import (
 )
 
 _TOP_WORDS_TYPE = "array<struct<word:string,n:bigint>>"
+_TOTALS = "day string, city string, keyword string, attendance bigint, hits bigint"
+_WORDS = "day string, city string, keyword string, word string, n bigint"
+_USERS = "user_id string, occurrences bigint, user_name string"
 
 
 def start_event_summary(
@@ -71,11 +75,11 @@ def start_event_summary(
 
 def event_summary_state(spark: SparkSession, out: str, k: int = TOP_WORDS) -> DataFrame:
     """The summary over every page consumed so far."""
-    t = read_partials(spark, out, "totals", "day string, city string, keyword string, attendance bigint, hits bigint")
+    t = read_partials(spark, out, "totals", _TOTALS)
     totals = t.groupBy(*EVENT_KEY).agg(
         (F.sum("attendance") + F.sum("hits")).alias("total_visitors"), F.sum("hits").alias("event_count")
     )
-    w = read_partials(spark, out, "words", "day string, city string, keyword string, word string, n bigint")
+    w = read_partials(spark, out, "words", _WORDS)
     counts = w.groupBy(*EVENT_KEY, "word").agg(F.sum("n").alias("n"))
     gathered = gather_top_words(top_words(counts, k))
     return totals.join(gathered, EVENT_KEY, "left").select(
@@ -119,8 +123,19 @@ def start_attendee_counts(
 
 def attendee_counts_state(spark: SparkSession, out: str) -> DataFrame:
     """Occurrences per user over every page consumed so far, in ranking order."""
-    p = read_partials(spark, out, "users", "user_id string, occurrences bigint, user_name string")
+    p = read_partials(spark, out, "users", _USERS)
     counts = p.groupBy("user_id").agg(
         F.sum("occurrences").alias("occurrences"), F.min("user_name").alias("user_name")
     )
     return rank_attendees(counts)
+
+
+def compact_event_summary(spark: SparkSession, out: str) -> None:
+    """Fold the summary's per-batch totals and word counts into base snapshots."""
+    compact_partials(spark, out, "totals", _TOTALS, ["day", "city", "keyword"], ["attendance", "hits"])
+    compact_partials(spark, out, "words", _WORDS, ["day", "city", "keyword", "word"], ["n"])
+
+
+def compact_attendee_counts(spark: SparkSession, out: str) -> None:
+    """Fold the per-batch occurrence counts into a base snapshot."""
+    compact_partials(spark, out, "users", _USERS, ["user_id"], ["occurrences"], ["user_name"])

@@ -61,10 +61,14 @@ def test_summary_and_attendee_streams_count_page_copies_once(spark, data_dir, sc
     ):
         root = f"{scratch}/{id(table)}"
         landing = f"{root}/landing"
-        # The same pages land twice, as a re-delivered batch would.
-        for _ in range(2):
+        # The same pages land twice, as a re-delivered batch would; the
+        # partials are compacted after the first run.
+        for wave in range(2):
             table.repartition(2).write.mode("append").parquet(landing)
             _drain([start(landing, f"{root}/out", f"{root}/ckpt")])
+            if wave == 0:
+                SP.compact_event_summary(spark, f"{root}/out")
+                SP.compact_attendee_counts(spark, f"{root}/out")
         assert sorted(spark_rows(state(spark, f"{root}/out"))) == sorted(spark_rows(want))
 
 
