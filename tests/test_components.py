@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tagpulse import jobs
 
 
-def test_components_match_union_find(spark, data_dir):
-    base = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_components_match_union_find(spark, data_dir, sample):
+    base = f"{data_dir}/{sample}"
     got = {r.user_id: (r.component, r.size) for r in jobs.attendee_event_components(spark, base).collect()}
     pairs = jobs.event_attendees(spark, base).where("user_id IS NOT NULL").select("event_id", "user_id").distinct()
     parent: dict[str, str] = {}
