@@ -34,9 +34,6 @@ from tagpulse.sinks.text_reports import (
 from tagpulse.sources.pages import flatten_attendee_pages
 from tagpulse.sources.tables import RawInputs
 
-LINE_SCHEMA = "report string, seq bigint, line string"
-
-
 def _keyword_lines(inputs: RawInputs) -> DataFrame:
     daily = daily_keywords(log_keys(inputs.log_lines, inputs.tag_lines, inputs.city_lines))
     return daily.select(render_keyword_line(daily).alias("line"))
