@@ -1,7 +1,7 @@
 """Command line for scheduled runs, e.g. under ``spark-submit``.
 
-    spark-submit tagpulse/cli.py run-reports --tables /data/kw --out /reports/2025-03-17 [--resume]
-    spark-submit tagpulse/cli.py query daily_city_keywords --tables /data/kw --out /tables/daily
+    spark-submit --py-files tagpulse.zip tagpulse/cli.py run-reports --tables /data/kw --out /reports/d [--resume]
+    spark-submit --py-files tagpulse.zip tagpulse/cli.py query daily_city_keywords --tables /data/kw --out /t/daily
 
 ``run-reports`` writes the three text reports under ``<out>/result/``;
 ``query`` writes any report of ``tagpulse.jobs`` as Parquet to ``--out``
