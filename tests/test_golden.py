@@ -126,6 +126,7 @@ def test_strict_mode_fails_on_the_first_malformed_line(spark, inputs):
 def test_report_lines_print_null_as_null(spark):
     from tagpulse.sinks.text_reports import render_attendee_line, render_event_line
 
+    # Made-up rows: missing ids and names, and values holding commas and tabs.
     users = spark.createDataFrame([(None, None, 4), ("u9", None, 1)], "user_id string, user_name string, occurrences bigint")
     assert [r[0] for r in users.select(render_attendee_line(users)).collect()] == ["((null,null),4)", "((u9,null),1)"]
     summary = spark.createDataFrame(
