@@ -36,6 +36,10 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# Entry fields that must be JSON strings where present and not null.
+SEARCH_STRING_PATHS = ["$.id", "$.name", "$.description", "$.place.location.city"]
+ATTENDEE_STRING_PATHS = ["$.id", "$.name"]
+
 ATTENDEE_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("name", T.StringType())]
 )
@@ -48,7 +52,25 @@ def page_schema(item: T.StructType) -> T.StructType:
     )
 
 
-def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok) -> DataFrame:
+def _strings_only(body: Column, paths: list[str]) -> Column:
+    """True when, in every entry of ``data``, each path is absent, null or a JSON string.
+
+    The typed decoder turns a number into its text where a string is
+    declared, so string-ness is checked on the body parsed as a variant.
+    """
+    entries = F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
+
+    def entry_ok(e: Column) -> Column:
+        ok = F.lit(True)
+        for path in paths:
+            value = F.try_variant_get(e, path, "variant")
+            ok = ok & (value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID"))
+        return e.isNull() | ok
+
+    return F.coalesce(F.forall(entries, entry_ok), F.lit(False))
+
+
+def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok, string_paths: list[str]) -> DataFrame:
     """Keep one copy per (key, page) and decode its body.
 
     Adds ``data`` (the decoded entries) and ``good`` (the page is usable).
@@ -65,6 +87,7 @@ def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok) -> DataFram
             F.from_json(
                 "body", page_schema(item), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
             ).alias("p"),
+            _strings_only(F.col("body"), string_paths).alias("_strings"),
         )
     )
     good = (
@@ -72,6 +95,7 @@ def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok) -> DataFram
         & F.col(f"p.{_BAD}").isNull()
         & F.col("p.data").isNotNull()
         & F.forall("p.data", lambda e: e.isNull() | item_ok(e))
+        & F.col("_strings")
     )
     return decoded.select(key, "page", "fetched_at", F.col("p.data").alias("data"), good.alias("good"))
 
@@ -85,12 +109,12 @@ def _start_time_ok(e: Column) -> Column:
 
 def decode_search_pages(search_pages: DataFrame) -> DataFrame:
     """Distinct search pages with decoded ``data`` and a ``good`` flag."""
-    return _decode(search_pages, "keyword", EVENT_SCHEMA, _start_time_ok)
+    return _decode(search_pages, "keyword", EVENT_SCHEMA, _start_time_ok, SEARCH_STRING_PATHS)
 
 
 def decode_attendee_pages(attendee_pages: DataFrame) -> DataFrame:
     """Distinct attendee pages with decoded ``data`` and a ``good`` flag."""
-    return _decode(attendee_pages, "event_id", ATTENDEE_SCHEMA, lambda e: F.lit(True))
+    return _decode(attendee_pages, "event_id", ATTENDEE_SCHEMA, lambda e: F.lit(True), ATTENDEE_STRING_PATHS)
 
 
 def decoded_entries(decoded: DataFrame, key: str) -> DataFrame:
@@ -161,13 +185,49 @@ GOOD_BODY_SQL = (
     "AND coalesce(json_type({body}, '$.data') = 'ARRAY', false) ELSE false END)"
 )
 
+
+def _absent_or(path: str, types: str) -> str:
+    """The entry field at ``path`` is missing, JSON null, or of one of ``types``."""
+    return f"coalesce(json_type(j.value, '{path}'), 'NULL') IN ('NULL', {types})"
+
+
+SEARCH_ENTRY_OK_SQL = f"""(json_type(j.value) = 'NULL' OR (json_type(j.value) = 'OBJECT'
+  AND {_absent_or('$.id', "'VARCHAR'")}
+  AND {_absent_or('$.name', "'VARCHAR'")}
+  AND {_absent_or('$.description', "'VARCHAR'")}
+  AND {_absent_or('$.place', "'OBJECT'")}
+  AND {_absent_or('$.place.location', "'OBJECT'")}
+  AND {_absent_or('$.place.location.city', "'VARCHAR'")}
+  AND (coalesce(json_type(j.value, '$.attending_count'), 'NULL') = 'NULL'
+       OR (json_type(j.value, '$.attending_count') IN ('BIGINT', 'UBIGINT')
+           AND TRY_CAST(json_extract(j.value, '$.attending_count') AS INTEGER) IS NOT NULL))
+  AND (coalesce(json_type(j.value, '$.start_time'), 'NULL') = 'NULL'
+       OR (json_type(j.value, '$.start_time') = 'VARCHAR'
+           AND regexp_full_match(json_extract_string(j.value, '$.start_time'),
+                                 '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{4}}')
+           AND try_strptime(json_extract_string(j.value, '$.start_time'), '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL))))"""
+
+ATTENDEE_ENTRY_OK_SQL = f"""(json_type(j.value) = 'NULL' OR (json_type(j.value) = 'OBJECT'
+  AND {_absent_or('$.id', "'VARCHAR'")}
+  AND {_absent_or('$.name', "'VARCHAR'")}))"""
+
+
+def good_page_sql(body: str, entry_ok: str) -> str:
+    """A usable page: an object whose data array holds only acceptable entries."""
+    safe = f"CASE WHEN json_valid({body}) THEN {body} ELSE '{{}}' END"
+    return (
+        f"({GOOD_BODY_SQL.format(body=body)} AND NOT EXISTS ("
+        f"SELECT 1 FROM json_each({safe}, '$.data') AS j WHERE NOT {entry_ok}))"
+    )
+
+
 SEARCH_ITEMS_CTE = f"""
 search_distinct AS (
   SELECT keyword, page, any_value(fetched_at) AS fetched_at, any_value(body) AS body
   FROM search_pages GROUP BY keyword, page),
 search_good AS (
   SELECT keyword, page, body FROM search_distinct
-  WHERE {GOOD_BODY_SQL.format(body="body")}),
+  WHERE {good_page_sql("body", SEARCH_ENTRY_OK_SQL)}),
 search_items AS (
   SELECT keyword, page, CAST(i.key AS INTEGER) AS pos, i.value AS e
   FROM search_good, json_each(search_good.body, '$.data') AS i),
@@ -187,7 +247,7 @@ attendee_distinct AS (
   FROM attendee_pages GROUP BY event_id, page),
 attendee_good AS (
   SELECT event_id, page, body FROM attendee_distinct
-  WHERE {GOOD_BODY_SQL.format(body="body")}),
+  WHERE {good_page_sql("body", ATTENDEE_ENTRY_OK_SQL)}),
 attendee_items AS (
   SELECT event_id, page, CAST(i.key AS INTEGER) AS pos, i.value AS e
   FROM attendee_good, json_each(attendee_good.body, '$.data') AS i),
@@ -205,10 +265,12 @@ FLATTEN_ATTENDEE_PAGES_SQL = with_ctes(ATTENDEE_ITEMS_CTE) + """
 SELECT event_id, page, pos, user_id, user_name FROM flat_attendees"""
 
 QUARANTINE_BAD_PAGES_SQL = f"""
-SELECT 'search_pages' AS source, keyword AS page_key, page, any_value(fetched_at) AS fetched_at
-FROM search_pages GROUP BY keyword, page
-HAVING NOT {GOOD_BODY_SQL.format(body="any_value(body)")}
+SELECT 'search_pages' AS source, keyword AS page_key, page, fetched_at
+FROM (SELECT keyword, page, any_value(fetched_at) AS fetched_at, any_value(body) AS body
+      FROM search_pages GROUP BY keyword, page)
+WHERE NOT {good_page_sql("body", SEARCH_ENTRY_OK_SQL)}
 UNION ALL
-SELECT 'attendee_pages', event_id, page, any_value(fetched_at)
-FROM attendee_pages GROUP BY event_id, page
-HAVING NOT {GOOD_BODY_SQL.format(body="any_value(body)")}"""
+SELECT 'attendee_pages', event_id, page, fetched_at
+FROM (SELECT event_id, page, any_value(fetched_at) AS fetched_at, any_value(body) AS body
+      FROM attendee_pages GROUP BY event_id, page)
+WHERE NOT {good_page_sql("body", ATTENDEE_ENTRY_OK_SQL)}"""

@@ -111,3 +111,30 @@ def test_dictionary_read_from_text_files_in_many_splits(spark, data_dir, scratch
     want = {(r.tags_id, tuple(r.keywords), r.n_lines) for r in load_tag_dictionary(table).collect()}
     assert splits > 3
     assert got == want
+
+
+def test_pages_with_wrongly_typed_fields_are_bad(spark, data_dir):
+    import duckdb
+
+    from tagpulse.sources import pages as P
+
+    # Made-up bodies whose fields have the wrong JSON type.
+    search = [
+        ("k", 0, '{"data": [{"id": 12, "name": "A"}]}'),
+        ("k", 1, '{"data": [{"id": "1", "description": ["x"]}]}'),
+        ("k", 2, '{"data": [{"id": "1", "place": {"location": {"city": 5}}}]}'),
+        ("k", 3, '{"data": [{"id": "1", "attending_count": 3000000000}]}'),
+        ("k", 4, '{"data": [{"id": "1", "place": "hall"}]}'),
+        ("k", 5, '{"data": [7]}'),
+        ("k", 6, '{"data": [{"id": "1", "name": null, "place": {"location": null}}]}'),
+    ]
+    attendees = [("e", 0, '{"data": [{"id": 99, "name": "A"}]}'), ("e", 1, '{"data": [{"id": "9"}]}')]
+    bad = {(r.source, r.page) for r in quarantine_bad_pages(_pages(spark, search), _pages(spark, attendees, "event_id")).collect()}
+    assert bad == {("search_pages", p) for p in range(6)} | {("attendee_pages", 0)}
+    con = duckdb.connect()
+    spark_pages = _pages(spark, search).toPandas()
+    attendee_pdf = _pages(spark, attendees, "event_id").toPandas()
+    con.register("search_pages", spark_pages)
+    con.register("attendee_pages", attendee_pdf)
+    got = {(r[0], r[2]) for r in con.sql(P.QUARANTINE_BAD_PAGES_SQL).fetchall()}
+    assert got == bad
