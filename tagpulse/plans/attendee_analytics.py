@@ -148,6 +148,8 @@ def attendee_event_components(
         labels = updated.drop("_old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"communities did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("component"), "size")
 

@@ -31,3 +31,12 @@ def test_components_match_union_find(spark, data_dir, sample):
         groups.setdefault(find(u), []).append(u)
     want = {u: (min(g), len(g)) for g in groups.values() for u in g}
     assert got == want
+
+
+def test_too_few_rounds_fail_instead_of_returning_partial_labels(spark, data_dir):
+    from tagpulse.plans.attendee_analytics import attendee_event_components
+    from tagpulse.sources.tables import load_inputs
+
+    raw = load_inputs(spark, f"{data_dir}/sf0.01")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        attendee_event_components(spark, raw.search_pages, raw.attendee_pages, raw.tag_lines, max_rounds=1).count()
