@@ -56,7 +56,8 @@ def _strings_only(body: Column, paths: list[str]) -> Column:
     """True when, in every entry of ``data``, each path is absent, null or a JSON string.
 
     The typed decoder turns a number into its text where a string is
-    declared, so string-ness is checked on the body parsed as a variant.
+    declared, so string-ness is checked on the body parsed as a variant, but
+    only for bodies a cheap pattern cannot clear.
     """
     entries = F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
 
@@ -67,7 +68,13 @@ def _strings_only(body: Column, paths: list[str]) -> Column:
             ok = ok & (value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID"))
         return e.isNull() | ok
 
-    return F.coalesce(F.forall(entries, entry_ok), F.lit(False))
+    exact = F.coalesce(F.forall(entries, entry_ok), F.lit(False))
+    # A non-string, non-null value of one of these keys has to appear as
+    # "key" : followed by a digit, sign, bracket, brace, true or false; keys
+    # written with \u escapes could hide, so those bodies are checked too.
+    keys = "|".join(sorted({path.rsplit(".", 1)[1] for path in paths}))
+    suspicious = body.rlike(f'"(?:{keys})"\\s*:\\s*[^"\\sn]') | body.contains("\\u")
+    return F.when(suspicious, exact).otherwise(F.lit(True))
 
 
 def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok, string_paths: list[str]) -> DataFrame:
