@@ -30,3 +30,22 @@ def test_stored_page_copies_count_once(spark, data_dir):
     once = set(spark_rows(R.event_summary(raw.search_pages, raw.tag_lines)))
     twice = set(spark_rows(R.event_summary(raw.search_pages.unionByName(raw.search_pages), raw.tag_lines)))
     assert once == twice
+
+
+def test_keyword_sets_explode_to_daily_keywords(spark, data_dir):
+    raw = load_inputs(spark, f"{data_dir}/odd")
+    sets = R.keyword_sets_report(raw.log_lines, raw.tag_lines, raw.city_lines)
+    exploded = sets.select("city", "day", F.explode("keywords").alias("keyword"))
+    daily = R.daily_city_keywords(raw.log_lines, raw.tag_lines, raw.city_lines)
+    assert sorted(spark_rows(exploded)) == sorted(spark_rows(daily))
+
+
+def test_ranked_words_gather_into_summary_top_words(spark, data_dir):
+    raw = load_inputs(spark, f"{data_dir}/odd")
+    ranked = R.top_words_report(raw.search_pages, raw.tag_lines)
+    gathered: dict[tuple, list] = {}
+    for r in sorted(ranked.collect(), key=lambda r: r["rank"]):
+        gathered.setdefault((r.day, r.city, r.keyword), []).append((r.word, r.n))
+    summary = R.event_summary(raw.search_pages, raw.tag_lines).collect()
+    for r in summary:
+        assert [(w.word, w.n) for w in r.top_words] == gathered.get((r.day, r.city, r.keyword), [])
