@@ -138,3 +138,32 @@ def test_pages_with_wrongly_typed_fields_are_bad(spark, data_dir):
     con.register("attendee_pages", attendee_pdf)
     got = {(r[0], r[2]) for r in con.sql(P.QUARANTINE_BAD_PAGES_SQL).fetchall()}
     assert got == bad
+
+
+def test_log_text_files_parse_like_the_table(spark, data_dir, scratch):
+    import os
+
+    from tagpulse.plans import reports as R
+    from tagpulse.sources.logs import parse_log_lines
+    from tagpulse.sources.tables import read_table, read_text_lines
+    from tests.rows import spark_rows
+
+    base = f"{data_dir}/sf0.001"
+    table = read_table(spark, base, "log_lines")
+    by_file: dict[str, list[str]] = {}
+    for r in table.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r.file_name, []).append(r.line)
+    for name, lines in by_file.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="\n") as f:
+            f.write("\n".join(lines) + "\n")
+    from_text = read_text_lines(spark, f"{scratch}/raw/activity/*/*.log")
+    cols = ["ts_raw", "day", "city_id", "tags_id", "n_fields"]
+    assert sorted(spark_rows(parse_log_lines(from_text).select(*cols))) == sorted(
+        spark_rows(parse_log_lines(table).select(*cols))
+    )
+    tags, cities = read_table(spark, base, "tag_lines"), read_table(spark, base, "city_lines")
+    assert sorted(spark_rows(R.daily_city_keywords(from_text, tags, cities))) == sorted(
+        spark_rows(R.daily_city_keywords(table, tags, cities))
+    )
