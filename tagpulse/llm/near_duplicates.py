@@ -205,3 +205,10 @@ def near_duplicates(
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without all but one document of each group (see near_duplicates), all columns as they are."""
+    groups = near_duplicates(docs, shingle_words, min_percent)
+    repeats = groups.where("NOT kept").select(F.col("doc_id").alias("repeat")).distinct()
+    return docs.join(repeats, docs["doc_id"].cast("bigint") == repeats["repeat"], "left_anti")

@@ -23,6 +23,7 @@ _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
 _LETTER = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LETTER[65:91] = _LETTER[97:123]
+_LETTER[_SPACE] = _LETTER[32]
 _POWERS = [np.ones(1, U), np.ones(1, U)]
 
 
@@ -73,6 +74,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def letters(data: np.ndarray) -> np.ndarray:
+    """A 64-bit value for each byte; all white space is alike, and so are A and a."""
+    return _LETTER[data]
+
+
 def range_hash(letters: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of ``letters[start:end]``, given 64-bit values of all letters."""
     up, down = powers(len(letters) + 1)
