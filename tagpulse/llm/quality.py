@@ -31,6 +31,8 @@ HEURISTICS = (
 )
 #: Texts with fewer words are too short for the heuristics to have an opinion.
 LEAST_WORDS = 12
+#: A trace of votes either way, so that no heuristic counts as infallible.
+PRIOR_VOTES = 0.01
 TABLE = 1 << 12
 BINS = 12
 
@@ -92,8 +94,8 @@ def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     A bad text mostly has one fault, and heuristics for other faults call it
     good.  So there is one class of good texts and one for each fault, and for
     every class and heuristic the learned number is how often it votes good
-    there, when it has an opinion.  At the start a bad vote names the fault;
-    two weak prior votes per number keep rare ones sane.
+    there, when it has an opinion.  At the start a bad vote names the fault, and
+    a fault's own heuristic always finds at least four in five of its texts.
     """
     opinion, good = patterns != 1, patterns == 2
     faults = (patterns == 0).astype(float)
@@ -101,7 +103,9 @@ def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     share[:, 1:] *= ((1 - share[:, 0]) / share[:, 1:].sum(axis=1))[:, None]
     for _ in range(rounds):
         weight = counts[:, None] * share
-        votes_good = (weight.T @ good + 1) / (weight.T @ opinion + 2)
+        votes_good = (weight.T @ good + PRIOR_VOTES) / (weight.T @ opinion + 2 * PRIOR_VOTES)
+        own = (np.arange(1, share.shape[1]), np.arange(patterns.shape[1]))
+        votes_good[own] = np.minimum(votes_good[own], 0.2)
         log = good @ np.log(votes_good).T + (opinion & ~good) @ np.log1p(-votes_good).T
         log += np.log((weight.sum(axis=0) + 1) / (counts.sum() + share.shape[1]))
         share = np.exp(log - log.max(axis=1, keepdims=True))
