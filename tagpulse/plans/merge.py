@@ -17,6 +17,7 @@ Nothing is ever deleted or rewritten.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import uuid
 
@@ -33,10 +34,14 @@ KEY = ["city", "day", "keyword"]
 
 
 def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path`` with ``schema``'s columns, or an empty one."""
+    """The table at ``path`` with ``schema``'s columns, or an empty one.
+
+    The schema is given, not read from a file: after a write that stopped early
+    the folder exists but holds no finished file.
+    """
     if files.exists(spark, path):
         columns = [f.split()[0] for f in schema.split(",")]
-        return spark.read.parquet(path).select(*columns)
+        return spark.read.schema(schema).parquet(path).select(*columns)
     return spark.createDataFrame([], schema)
 
 
@@ -85,7 +90,8 @@ def merge_by_arrival_day(
     """Merge ``log_lines`` file batch by file batch, one UTC arrival day at a time.
 
     All rows of a file share its ``arrived_at``, so every file falls into
-    exactly one batch.  The dictionaries are built once and checkpointed.
+    exactly one batch; the range of ``arrived_at`` lets the scan skip other
+    days' row groups.  The dictionaries are built once and checkpointed.
     Returns the stored table after the last merge.
     """
     from tagpulse.session import shared_dir
@@ -99,7 +105,9 @@ def merge_by_arrival_day(
         return stored_keywords(spark, table_dir)
     day = bounds["lo"]
     while day <= bounds["hi"]:
-        batch = log_lines.where(utc_day == F.lit(day))
+        midnight = calendar.timegm(day.timetuple())
+        start, end = (F.timestamp_seconds(F.lit(midnight + s)) for s in (0, 86400))
+        batch = log_lines.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
         merge_log_batch(spark, batch, tags, cities, table_dir)
         day += dt.timedelta(days=1)
     return stored_keywords(spark, table_dir)

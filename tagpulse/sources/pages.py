@@ -81,6 +81,8 @@ def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok, string_path
     """Keep one copy per (key, page) and decode its body.
 
     Adds ``data`` (the decoded entries) and ``good`` (the page is usable).
+    ``from_json`` reads the first object of a body and ignores what follows it,
+    so the body is also counted as the only entry of an array.
     Copies of a page are identical rows, so a plain ``distinct`` removes them
     with a hash aggregate (partial de-duplication inside each map task).
     """
@@ -92,8 +94,11 @@ def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok, string_path
             "page",
             "fetched_at",
             F.from_json(
-                "body", page_schema(item), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
+                "body",
+                page_schema(item),
+                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false"},
             ).alias("p"),
+            (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1).alias("_single"),
             _strings_only(F.col("body"), string_paths).alias("_strings"),
         )
     )
@@ -103,6 +108,7 @@ def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok, string_path
         & F.col("p.data").isNotNull()
         & F.forall("p.data", lambda e: e.isNull() | item_ok(e))
         & F.col("_strings")
+        & F.coalesce("_single", F.lit(False))
     )
     return decoded.select(key, "page", "fetched_at", F.col("p.data").alias("data"), good.alias("good"))
 

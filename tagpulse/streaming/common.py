@@ -105,7 +105,7 @@ def read_partials(spark: SparkSession, out: str, name: str, schema: str) -> Data
     columns = [f.split()[0] for f in schema.split(",")] + ["batch_id"]
     base_upto = _latest_base(spark, out, name)
     parts = (
-        spark.read.parquet(path).select(*columns).distinct()
+        spark.read.schema(schema + ", batch_id bigint").parquet(path).select(*columns).distinct()
         if files.exists(spark, path)
         else spark.createDataFrame([], schema + ", batch_id bigint")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tagpulse.operators.events import hit_multiplicity
@@ -106,3 +108,17 @@ def test_replayed_batch_is_counted_once(spark, scratch):
     got = read_partials(spark, scratch, "counts", "day string, keyword string, lines bigint")
     totals = {r.keyword: r.total for r in got.groupBy("keyword").agg({"lines": "sum"}).withColumnRenamed("sum(lines)", "total").collect()}
     assert totals == {"jazz": 6, "rock": 1}
+
+
+def test_merge_after_a_write_that_left_no_file(spark, scratch):
+    for name in ("triples", "files", "quarantine"):
+        os.makedirs(f"{scratch}/table/{name}/_temporary")
+    assert M.stored_keywords(spark, f"{scratch}/table").count() == 0
+
+
+def test_merge_reads_one_arrival_day(spark, data_dir, scratch, monkeypatch):
+    raw = load_inputs(spark, f"{data_dir}/sf0.001")
+    plans = []
+    monkeypatch.setattr(M, "merge_log_batch", lambda s, batch, *rest: plans.append(batch._jdf.queryExecution().toString()))
+    M.merge_by_arrival_day(spark, raw.log_lines, raw.tag_lines, raw.city_lines, f"{scratch}/table")
+    assert plans and all("GreaterThanOrEqual(arrived_at" in p and "LessThan(arrived_at" in p for p in plans)

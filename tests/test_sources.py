@@ -167,3 +167,14 @@ def test_log_text_files_parse_like_the_table(spark, data_dir, scratch):
     assert sorted(spark_rows(R.daily_city_keywords(from_text, tags, cities))) == sorted(
         spark_rows(R.daily_city_keywords(table, tags, cities))
     )
+
+
+def test_bodies_that_are_not_one_json_object_are_bad(spark):
+    good = '{"data": [{"id": "5", "name": "n"}]}'
+    bodies = [good, good.replace('"', "'"), good + " x", good + good, good + "," + good, "[" + good + "]", f" {good}\n"]
+    rows = [(k, body) for k, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page int, body string").selectExpr(
+        "'k' AS keyword", "'k' AS event_id", "page", "timestamp_seconds(0) AS fetched_at", "body"
+    )
+    bad = quarantine_bad_pages(pages.drop("event_id"), pages.drop("keyword")).collect()
+    assert sorted(r.page for r in bad) == sorted([1, 2, 3, 4, 5] * 2)
