@@ -60,7 +60,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from the labelled ones that are not held out."""
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out())
+    sample = toxicity.sample_labels(labels.where(~held_out()))
+    known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     scores = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(known))
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 

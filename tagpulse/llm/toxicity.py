@@ -102,6 +102,20 @@ def _share(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def sample_labels(labels: DataFrame, max_docs: int = 8000) -> DataFrame:
+    """About ``max_docs`` rows of ``doc_id, toxic`` for each class, chosen by a hash of the id.
+
+    Their number is bounded, so texts can be joined to them without a shuffle.
+    """
+    rows = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    parts = []
+    for toxic in (0, 1):
+        one = rows.where(F.col("toxic") == toxic)
+        part = int(min(1.0, max_docs / max(1, one.count())) * 1_000_000)
+        parts.append(one.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part))
+    return parts[0].unionByName(parts[1])
+
+
 def fit_toxicity(
     labelled: DataFrame, max_docs: int = 8000, max_words: int = 60_000, epochs: int = 5, seed: int = 5
 ) -> ToxicityModel:
