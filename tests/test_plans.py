@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tagpulse.plans import log_activity as LA
 from tagpulse.plans import reports as R
 from tagpulse.sources.tables import load_inputs
 
@@ -46,6 +47,15 @@ def test_log_scan_reads_only_needed_columns(raw):
     assert scans == ["struct<line:string>"]
 
 
+def test_line_counts_read_the_log_once(raw):
+    for df in (
+        LA.city_day_line_counts(raw.log_lines, raw.tag_lines, raw.city_lines),
+        LA.repeated_log_lines(raw.log_lines),
+    ):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("log_lines.parquet]") == 1
+
+
 def test_summary_branches_share_the_decoded_pages(raw):
     df = R.event_summary(raw.search_pages, raw.tag_lines)
     df.collect()
