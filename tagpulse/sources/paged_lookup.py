@@ -4,8 +4,9 @@ This is how the stored page tables are filled: every distinct key (a search
 keyword, or an event id) is sent to one task, which calls
 ``fetch_page(key, cursor)`` until the remote API has no further page.  The
 calls run inside ``mapInPandas`` so many keys share one Python worker and the
-pages come back as Arrow batches.  ``partitions`` bounds the number of
-concurrent callers.
+pages come back in small Arrow batches as they arrive.  ``partitions`` bounds
+the number of concurrent callers.  A ``fetch_page`` that raises fails the job,
+so a stored table never lacks pages.
 
 Fetching has side effects and a task may be retried, so the pages are written
 once to a table and read back; every later step reads that stored snapshot
@@ -15,6 +16,7 @@ instead of calling the API again.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -28,21 +30,25 @@ FetchPage = Callable[[str, object], tuple]
 PAGE_SCHEMA = "key string, page int, fetched_at timestamp, body string"
 
 
+PAGES_PER_BATCH = 64
+
+
+def _pages(fetch_page: FetchPage, key: str) -> Iterator[tuple]:
+    cursor = None
+    for page in itertools.count():
+        body, cursor = fetch_page(key, cursor)
+        if body is None:
+            return
+        yield key, page, dt.datetime.now(dt.timezone.utc), body
+        if cursor is None:
+            return
+
+
 def _follow(fetch_page: FetchPage, key_col: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key in batch[key_col]:
-                cursor, page = None, 0
-                while True:
-                    body, cursor = fetch_page(key, cursor)
-                    if body is None:
-                        break
-                    rows.append((key, page, dt.datetime.now(dt.timezone.utc), body))
-                    page += 1
-                    if cursor is None:
-                        break
-            yield pd.DataFrame(rows, columns=["key", "page", "fetched_at", "body"])
+        rows = (row for batch in batches for key in batch[key_col] for row in _pages(fetch_page, key))
+        while some := list(itertools.islice(rows, PAGES_PER_BATCH)):
+            yield pd.DataFrame(some, columns=["key", "page", "fetched_at", "body"])
 
     return run
 
