@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from tagpulse import jobs
-from tagpulse.plans.learning import keyword_word_counts
+from tagpulse.plans.learning import keyword_word_counts, predict_attendance
 from tagpulse.sources.tables import load_inputs
 
 
@@ -22,6 +24,21 @@ def test_attendance_model_is_no_worse_than_the_mean_on_held_out_events(spark, da
     assert scored.where("prediction < 0").count() == 0
 
 
+def test_attendance_model_finds_a_known_signal(spark):
+    # Made-up events: festivals in Berlin draw 1000 people, talks in Bonn 10.
+    kinds = [(["festival", "music"], ["festival"], ["Berlin"], 1000.0), (["meetup", "talk"], ["talk"], ["Bonn"], 10.0)]
+    rows = [(str(i), *kinds[i % 2][:3], float(i % 7 + 1), kinds[i % 2][3], "test" if i % 5 == 0 else "train") for i in range(400)]
+    schema = (
+        "event_id string, words array<string>, keywords array<string>, cities array<string>, "
+        "weekday double, label double, split string"
+    )
+    scored = predict_attendance(spark.createDataFrame(rows, schema)).where("split = 'test'").collect()
+    errors = [abs(math.log1p(r.prediction) - math.log1p(r.attending_count)) for r in scored]
+    mean = (math.log1p(1000) + math.log1p(10)) / 2
+    assert len(scored) == 80
+    assert max(errors) < 0.5 * (math.log1p(1000) - mean)
+
+
 def test_every_searched_keyword_gets_one_topic_with_its_own_words(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     topics = jobs.keyword_topic_clusters(spark, base)
