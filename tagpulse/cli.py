@@ -39,7 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     run = sub.add_parser("run-reports", help="write the three text reports")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="output folder; reports go to <out>/result/")
-    run.add_argument("--resume", action="store_true", help="keep complete report folders, write the rest")
+    run.add_argument("--log", help="text files to read instead of log_lines.parquet")
+    run.add_argument("--tags", help="text file to read instead of tag_lines.parquet")
+    run.add_argument("--cities", help="text file to read instead of city_lines.parquet")
+    run.add_argument("--resume",action="store_true", help="keep complete report folders, write the rest")
     q = sub.add_parser("query", help="write one report as Parquet")
     q.add_argument("name", choices=query_names())
     q.add_argument("--tables", required=True)
@@ -52,7 +55,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if spark is None:
         spark = SparkSession.builder.appName(f"tagpulse {args.command}").getOrCreate()
     if args.command == "run-reports":
-        lines = run_reports(spark, load_inputs(spark, args.tables), args.out, resume=args.resume)
+        inputs = load_inputs(spark, args.tables, args.log, args.tags, args.cities)
+        lines = run_reports(spark, inputs, args.out, resume=args.resume)
         counts = {r["report"]: r["count"] for r in lines.groupBy("report").count().collect()}
         print(" ".join(f"{k}={counts[k]}" for k in sorted(counts)))
     else:

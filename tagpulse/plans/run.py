@@ -29,10 +29,12 @@ from tagpulse.sinks.text_reports import (
     render_event_line,
     render_keyword_line,
     report_folder,
+    set_aside,
     write_report,
 )
 from tagpulse.sources.pages import flatten_attendee_pages
-from tagpulse.sources.tables import RawInputs
+from tagpulse.sources.tables import RawInputs, read_dictionary_text
+
 
 def _keyword_lines(inputs: RawInputs) -> DataFrame:
     daily = daily_keywords(log_keys(inputs.log_lines, inputs.tag_lines, inputs.city_lines))
@@ -61,9 +63,10 @@ def run_reports(
     """Write ``reports`` under ``<out>/result/`` and return every written line.
 
     Without ``resume`` an existing report folder is an error.  With it, a
-    complete folder is kept untouched and counts as written; only missing
-    reports are produced.  Returns ``report, seq, line``; ``seq`` is the
-    ranking position of attenders lines and null for the other reports.
+    complete folder is kept untouched, a half-written one is set aside, and
+    only missing reports are produced; the lines of kept reports come from
+    their folders.  Returns ``report, seq, line``; ``seq`` is the ranking
+    position of attenders lines and null for the other reports.
     """
     shared_dir(spark)
     unknown = set(reports) - set(ALL_REPORTS)
@@ -73,15 +76,17 @@ def run_reports(
     for report in reports:
         folder = report_folder(out, report)
         if files.exists(spark, folder):
-            if resume and files.is_complete(spark, folder):
+            if not resume:
+                raise FileExistsError(f"report folder already exists: {folder}")
+            if files.is_complete(spark, folder):
                 continue
-            raise FileExistsError(f"report folder already exists: {folder}")
+            set_aside(spark, out, report)
         todo.append(report)
 
     hits = None
-    if EVENTS_REPORT in reports or ATTENDERS_REPORT in reports:
+    if EVENTS_REPORT in todo or ATTENDERS_REPORT in todo:
         hits = vocabulary_hits(inputs.search_pages, inputs.tag_lines).checkpoint()
-    attendee_lines = _attendee_lines(hits, inputs) if ATTENDERS_REPORT in reports else None
+    attendee_lines = _attendee_lines(hits, inputs) if ATTENDERS_REPORT in todo else None
 
     for report in todo:
         if report == TAGS_REPORT:
@@ -94,6 +99,9 @@ def run_reports(
     written = []
     for report in reports:
         if report == ATTENDERS_REPORT:
+            if attendee_lines is None:
+                stored = read_dictionary_text(spark, report_folder(out, report))
+                attendee_lines = with_position(stored, [F.asc("line_no")])
             written.append(attendee_lines.select(F.lit(report).alias("report"), "seq", "line"))
         else:
             text = spark.read.text(report_folder(out, report))

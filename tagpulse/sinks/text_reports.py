@@ -65,6 +65,14 @@ def report_folder(out: str, report: str) -> str:
     return f"{out.rstrip('/')}/result/{report}"
 
 
+def set_aside(spark: SparkSession, out: str, report: str) -> None:
+    """Rename a half-written ``report`` folder to a name that Spark's readers skip.
+
+    Stores that copy instead of renaming can leave one when a run stops.
+    """
+    files.rename(spark, report_folder(out, report), f"{out.rstrip('/')}/result/_stopped-{report}-{uuid.uuid4().hex}")
+
+
 def write_report(spark: SparkSession, lines: DataFrame, out: str, report: str) -> str:
     """Write a one-column ``line`` DataFrame as the ``report`` folder under ``out``.
 

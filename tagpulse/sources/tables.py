@@ -60,5 +60,13 @@ class RawInputs:
     attendee_pages: DataFrame
 
 
-def load_inputs(spark: SparkSession, base_dir: str) -> RawInputs:
-    return RawInputs(*(read_table(spark, base_dir, name) for name in RAW_TABLES))
+def load_inputs(
+    spark: SparkSession, base_dir: str, log: str | None = None, tags: str | None = None, cities: str | None = None
+) -> RawInputs:
+    """The tables under ``base_dir``; ``log``, ``tags`` and ``cities`` name text files to read instead of theirs."""
+    texts = {
+        "log_lines": log and read_text_lines(spark, log),
+        "tag_lines": tags and read_dictionary_text(spark, tags),
+        "city_lines": cities and read_dictionary_text(spark, cities),
+    }
+    return RawInputs(*(texts.get(name) or read_table(spark, base_dir, name) for name in RAW_TABLES))
