@@ -68,15 +68,16 @@ def token_counts(spark: SparkSession, folder: str, separator: int, width: int =
         .withColumn("final", F.lead("block").over(Window.partitionBy("path").orderBy("block")).isNull())
     )
     starts = F.concat(F.array("open_at"), F.transform("ends", lambda e: e + 1))
-    stops = F.when(F.col("final"), F.concat("ends", F.array("stop"))).otherwise(F.col("ends"))
+    stops = F.concat("ends", F.array(F.when(F.col("final"), F.col("stop"))))
+    spans = F.zip_with(starts, stops, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     return (
-        stitched.select("path", "earlier", "ends", starts.alias("starts"), F.posexplode(stops).alias("k", "end"))
+        stitched.select("path", "earlier", F.size("ends").alias("closing"), F.posexplode(spans).alias("k", "span"))
         .select(
             "path",
             (F.col("earlier") + F.col("k")).alias("document"),
-            F.col("starts")[F.col("k")].alias("start"),
-            (F.col("end") - F.col("starts")[F.col("k")]).alias("n_tokens"),
-            (F.col("k") < F.size("ends")).alias("closed"),
+            "span.start",
+            (F.col("span.end") - F.col("span.start")).alias("n_tokens"),
+            (F.col("k") < F.col("closing")).alias("closed"),
         )
         .where("closed OR n_tokens > 0")
     )
