@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.time import utc_day, utc_year_minute_day
+from tagpulse.operators.skew import split_join
 
 EVENT_KEY = ["day", "city", "keyword"]
 DEFAULT_DAY = "2000-01-01"
@@ -45,7 +46,7 @@ def normalize_events(hits: DataFrame, day_style: str = "date") -> DataFrame:
 
 def events_for_keywords(normalized: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Hits whose search keyword is in the vocabulary (exact match)."""
-    return normalized.join(vocabulary, "keyword", "left_semi").select(*NORMALIZED_COLUMNS)
+    return split_join(normalized, vocabulary, "keyword", "left_semi").select(*NORMALIZED_COLUMNS)
 
 
 def hit_multiplicity(hits: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Both dictionaries are small next to the log, but their size is not fixed, so
 no broadcast is forced: Spark's size estimate and adaptive execution pick a
 broadcast join when the materialised dictionary is under the broadcast
-threshold and a sort-merge join (with skew splitting) otherwise.
+threshold and a sort-merge join otherwise, whose hot keys can be split.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.operators.skew import split_join
+
 UNKNOWN_CITY = "undefined"
 
 
@@ -21,7 +23,7 @@ def lookup_city(df: DataFrame, city_dictionary: DataFrame, id_col: str = "city_i
     written ``'0042'`` is never found.  Misses get ``'undefined'``.
     """
     names = city_dictionary.select(F.col("city_id").alias("_city_key"), F.col("city").alias("_city"))
-    joined = df.join(names, F.col(id_col).cast("string") == F.col("_city_key"), "left")
+    joined = split_join(df.withColumn("_city_key", F.col(id_col).cast("string")), names, "_city_key", "left")
     return joined.withColumn("city", F.coalesce(F.col("_city"), F.lit(UNKNOWN_CITY))).drop(
         "_city_key", "_city"
     )
@@ -29,7 +31,7 @@ def lookup_city(df: DataFrame, city_dictionary: DataFrame, id_col: str = "city_i
 
 def lookup_tags(df: DataFrame, tag_dictionary: DataFrame) -> DataFrame:
     """Add ``keywords`` by exact tags id; lines without an entry are dropped."""
-    return df.join(tag_dictionary.select("tags_id", "keywords"), "tags_id", "inner")
+    return split_join(df, tag_dictionary.select("tags_id", "keywords"), "tags_id")
 
 
 def enrich_log_lines(parsed: DataFrame, tag_dictionary: DataFrame, city_dictionary: DataFrame) -> DataFrame:

@@ -14,18 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.functions.text import tokenize
 from tagpulse.operators.aggregates import (
     attendee_counts,
     daily_keywords,
-    gather_top_words,
     keyword_sets,
     rank_attendees,
+    top_per_group,
     top_words,
     visitor_totals,
     word_counts,
 )
 from tagpulse.operators.events import EVENT_KEY, event_attendees, hit_multiplicity
 from tagpulse.operators.lookups import enrich_log_lines
+from tagpulse.operators.skew import split_join
 from tagpulse.plans.common import (
     DAILY_CTE,
     WORD_COUNTS_CTE,
@@ -41,7 +43,6 @@ from tagpulse.sources.pages import flatten_attendee_pages
 
 TOP_WORDS = 10
 DEFAULT_REPORT_DAY = "20250310"
-_TOP_WORDS_TYPE = "array<struct<word:string,n:bigint>>"
 
 
 # Log reports ---------------------------------------------------------------
@@ -95,14 +96,30 @@ def top_words_report(search_pages: DataFrame, tag_lines: DataFrame, k: int = TOP
 
 
 def summarize_hits(hits: DataFrame, k: int = TOP_WORDS) -> DataFrame:
-    """Visitor totals left-joined to the top ``k`` words of each event key."""
-    totals = visitor_totals(hits)
-    words = gather_top_words(top_words(word_counts(hits), k))
-    return totals.join(words, EVENT_KEY, "left").select(
-        *EVENT_KEY,
-        "total_visitors",
-        "event_count",
-        F.coalesce(F.col("top_words"), F.array().cast(_TOP_WORDS_TYPE)).alias("top_words"),
+    """Visitor totals and the top ``k`` words of each event key, from one pass over the hits.
+
+    Each hit gives a row for every word and one without a word, which carries
+    its visitors.  That row's count ranks before all words of its key.
+    """
+    words = F.concat(F.array(F.lit(None).cast("string")), tokenize("description"))
+    counts = (
+        hits.select(*EVENT_KEY, "attending_count", F.explode(words).alias("word"))
+        .groupBy(*EVENT_KEY, "word")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("attending_count").alias("attending"))
+    )
+    order = [F.col("word").isNotNull(), F.desc("n"), F.asc("word")]
+    total = F.col("word").isNull()
+    item = F.when(~total, F.struct("rank", "word", "n"))
+    return (
+        top_per_group(counts, EVENT_KEY, order, k + 1)
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.max(F.when(total, F.col("attending") + F.col("n"))).alias("total_visitors"),
+            F.max(F.when(total, F.col("n"))).alias("event_count"),
+            F.transform(
+                F.array_sort(F.collect_list(item)), lambda s: F.struct(s["word"].alias("word"), s["n"].alias("n"))
+            ).alias("top_words"),
+        )
     )
 
 
@@ -128,7 +145,7 @@ def attendee_occurrences(hits: DataFrame, entries: DataFrame, distinct_events: b
         weights = hits.select("event_id").distinct().withColumn("weight", F.lit(1).cast("bigint"))
     else:
         weights = hit_multiplicity(hits).withColumnRenamed("hits", "weight")
-    weighted = entries.select("event_id", "user_id", "user_name").join(weights, "event_id")
+    weighted = split_join(entries.select("event_id", "user_id", "user_name"), weights, "event_id")
     return attendee_counts(weighted)
 
 

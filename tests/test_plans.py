@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tagpulse.operators.lookups import lookup_tags
 from tagpulse.plans import log_activity as LA
 from tagpulse.plans import reports as R
 from tagpulse.sources.tables import load_inputs
@@ -56,8 +58,32 @@ def test_line_counts_read_the_log_once(raw):
         assert plan.count("log_lines.parquet]") == 1
 
 
-def test_summary_branches_share_the_decoded_pages(raw):
-    df = R.event_summary(raw.search_pages, raw.tag_lines)
-    df.collect()
-    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+def test_summary_decodes_the_pages_once(raw):
+    plan = R.event_summary(raw.search_pages, raw.tag_lines)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("search_pages.parquet]") == 1
+
+
+def test_joins_with_dictionaries_and_counts_split_hot_keys(spark):
+    rows = spark.range(0, 400_000, 1, 8).select(
+        F.when(F.col("id") % 4 > 0, "hot").otherwise(F.col("id").cast("string")).alias("tags_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("text"),
+    )
+    grouped = rows.groupBy("tags_id").agg(F.count("text").alias("keywords"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = lookup_tags(rows, grouped)
+        assert len(joined.collect()) == 400_000
+        assert "skew=true" in _plan(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
