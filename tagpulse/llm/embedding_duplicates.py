@@ -4,6 +4,8 @@ In each pass every vector gets the signs of 64 random projections as one
 binary number, and vectors are sorted by it.  Close vectors agree in most
 signs, so they end up near each other in some pass; each vector is compared
 with its next neighbours only.  Pairs of all passes together give components.
+The more vectors there are, the more signs must agree for two to be neighbours,
+so the number of passes follows from the number of vectors.
 
 Dense groups hold far more links than neighbours.  Their links are therefore
 counted inside each component: vectors within half the threshold angle of the
@@ -26,6 +28,8 @@ from tagpulse.operators.components import connected_components
 from tagpulse.session import shared_dir
 
 SIGNS = 64
+#: Passes made however few vectors there are; crowded ones need more than spread-out ones.
+LEAST_PASSES = 12
 #: Vectors of one component that are compared in one group.
 BLOCK = 512
 
@@ -34,6 +38,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def passes_needed(rows: int, least: float, window: int, missed: float) -> int:
+    """Passes after which a pair with cosine ``least`` among ``rows`` vectors has met, but for a chance of ``missed``.
+
+    Two vectors are at most ``window`` places apart when they agree in the
+    leading signs that leave about half a window of vectors.
+    """
+    if rows <= window:
+        return LEAST_PASSES
+    agree = 1 - math.acos(max(-1.0, min(1.0, least))) / math.pi
+    meet = agree ** (math.log2(rows / window) + 1)
+    return LEAST_PASSES if meet >= 1 - missed else max(LEAST_PASSES, math.ceil(math.log(missed) / math.log1p(-meet)))
+
+
 def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     """Each vector once for every pass, with ``key``: its projections' signs as a number."""
 
@@ -138,15 +155,16 @@ def _links(members: DataFrame, least: float) -> DataFrame:
 
 
 def embedding_duplicates(
-    vectors: DataFrame, min_cosine: float = 0.93, passes: int = 12, window: int = 32, seed: int = 9
+    vectors: DataFrame, min_cosine: float = 0.93, max_missed: float = 0.001, window: int = 32, seed: int = 9
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept``, one row for each ``vec_id``.
 
     Vectors are compared when their labels are equal and not null.  ``n_links``
     counts the other vectors of the component at ``min_cosine`` or more,
     ``component_id`` is the smallest ``vec_id`` that links lead to, and
-    ``kept`` marks that vector.  No link is below ``min_cosine``; a group is
-    found if any of its neighbours meet in one of the ``passes``.
+    ``kept`` marks that vector.  No link is below ``min_cosine``.  Of pairs that
+    just reach it and have no other links, about ``max_missed`` are not found,
+    however many vectors share a label; their directions are taken to be spread out.
 
     Vectors that are null, empty, zero or hold null or non-finite numbers link
     with nothing, and so do vectors of different lengths.  Rows without a
@@ -174,6 +192,8 @@ def embedding_duplicates(
     )
     same = units.groupBy("mark", "label").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
     single = units.join(same, ["mark", "label"]).where("id = first").select("id", "label", "unit", "copies").checkpoint()
+    largest = single.groupBy("label", F.size("unit")).count().agg(F.max("count")).first()[0] or 0
+    passes = passes_needed(largest, min_cosine, window, max_missed)
     keyed = _sort_keys(single.select("id", "label", "unit"), passes, seed)
     ordered = keyed.repartitionByRange("pass", "label", "key", "id").sortWithinPartitions("pass", "label", F.size("unit"), "key", "id")
     groups = connected_components(_neighbour_links(ordered, window, min_cosine).checkpoint()).checkpoint()

@@ -119,3 +119,18 @@ def test_embeddings_equal_brute_force(spark):
     root = _roots([r[0] for r in rows + odd], links)
     assert {i: r.component_id for i, r in got.items()} == root
     assert all(r.n_links == sum(i in pair for pair in links) for i, r in got.items())
+
+
+def test_lone_pairs_are_found_among_many_embeddings(spark):
+    rng = np.random.default_rng(3)
+    one = rng.normal(size=(6000, 32))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    side = rng.normal(size=(600, 32))
+    side -= (side * one[:600]).sum(axis=1)[:, None] * one[:600]
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    near = 0.932 * one[:600] + math.sqrt(1 - 0.932**2) * side
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(np.concatenate([one, near]))]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = embedding_duplicates(vectors, window=4).where("NOT kept").collect()
+    assert all(r.vec_id == r.component_id + 6000 for r in found)
+    assert len(found) >= 597
