@@ -74,6 +74,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Whether a character of a script written without blanks begins at each byte.
+
+    These are Chinese, Japanese, Thai, Lao, Tibetan, Burmese and Khmer.
+    """
+    after = np.append(data[1:], np.uint8(0))
+    return (
+        ((data >= 0xE3) & (data <= 0xE9))
+        | ((data == 0xE0) & (after >= 0xB8))
+        | ((data == 0xE1) & ((after == 0x80) | (after == 0x81) | (after == 0x82) | (after == 0x9E) | (after == 0x9F)))
+        | ((data == 0xF0) & (after >= 0xA0) & (after <= 0xB3))
+    )
+
+
 def letters(data: np.ndarray) -> np.ndarray:
     """A 64-bit value for each byte; all white space is alike, and so are A and a."""
     return _LETTER[data]
@@ -87,8 +101,11 @@ def range_hash(letters: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((sums[end] - sums[start]) * down[start])
 
 
-def scan(texts: pa.Array) -> Words:
-    """Find and hash all words of ``texts``."""
+def scan(texts: pa.Array, characters: bool = False) -> Words:
+    """Find and hash all words of ``texts``.
+
+    With ``characters``, each character of a script written without blanks is a word.
+    """
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_SPACE[data]
@@ -96,6 +113,10 @@ def scan(texts: pa.Array) -> Words:
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     before[edges] = False
     after[edges - 1] = False
+    if characters and (at := np.flatnonzero(unspaced(data))).size:
+        edges = np.concatenate([at, at + np.where(data[at] == 0xF0, 4, 3)])
+        before[edges[edges < len(data)]] = False
+        after[edges[edges > 0] - 1] = False
     start = np.flatnonzero(inside[1:-1] & ~before)
     end = np.flatnonzero(inside[1:-1] & ~after) + 1
     return Words(data, offsets, start, end, np.searchsorted(start, offsets), range_hash(_LETTER[data], start, end))

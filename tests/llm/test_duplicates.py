@@ -84,6 +84,23 @@ def test_later_occurrences_of_passages_are_cut(spark, prose):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_any_shape_are_cut(spark, prose):
+    menu = "".join(f"{w}\n" for w in prose(60, 60).replace(".", "").split())
+    rng = np.random.default_rng(4)
+    chinese = "".join("".join(map(chr, rng.integers(0x4E00, 0x9000, 12))) + "。" for _ in range(12))
+    rows, want = [], {}
+    for k, passage in enumerate((menu, chinese)):
+        for j in range(2):
+            before, after = prose(100 * k + 10 * j, 27) + "\n", prose(100 * k + 10 * j + 5, 27)
+            rows.append((10 * k + j, before + passage + after, "s", 0))
+            want[10 * k + j] = before + after if j else rows[-1][1]
+    phrase = " ".join(prose(62, 8).split())
+    for j in range(2):
+        rows.append((50 + j, f"{prose(300 + j, 8)} {phrase} {prose(400 + j, 8)}\nyes\nno\nyes\n{prose(500 + j, 8)}", "s", 0))
+        want[50 + j] = rows[-1][1]
+    assert {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()} == want
+
+
 def test_leaks_are_items_inside_documents(spark, prose):
     items = {k: prose(200 + k, 8 + 6 * k) for k in range(12)}
     rows = [(100 + k, f"{prose(k, 700)} {t.upper()} {prose(k + 30, 900)}", "s", 0) for k, t in items.items()]
