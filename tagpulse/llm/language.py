@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import subwords as S
 from tagpulse.llm import words as W
+from tagpulse.llm.sampling import sampled
 
 SIZES = (2, 3, 4, 0)
 TABLE = 1 << 17
@@ -106,8 +107,8 @@ def fit_language(labelled: DataFrame, max_docs: int = 400, epochs: int = 6, seed
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = rows.groupBy("lang").agg((F.lit(float(max_docs)) / F.count(F.lit(1)) * 1_000_000).cast("bigint").alias("part"))
-    chosen = rows.join(counts, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("part"))
+    counts = rows.groupBy("lang").agg((F.lit(float(max_docs)) / F.count(F.lit(1))).alias("share"))
+    chosen = rows.join(counts, "lang").where(sampled(F.col("share"), "text"))
     found = chosen.select("lang", "text").mapInArrow(_passages, "lang string, cells array<int>, sizes array<int>").toArrow()
     languages = sorted(set(found.column("lang").to_pylist()))
     weights, moves = np.zeros((TABLE, max(1, len(languages))), np.float32), np.zeros((len(languages),) * 2)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm import words as W
+from tagpulse.llm.sampling import sampled
 
 #: Each heuristic: what it measures, up to where a text is good, and from where it is bad.
 HEURISTICS = (
@@ -163,8 +164,7 @@ def fit_quality(docs: DataFrame, max_docs: int = 4000, epochs: int = 300) -> Qua
         return QualityModel(np.zeros(TABLE), 10.0)
     patterns = found["pattern"].to_numpy()[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3
     good = dict(zip(found["pattern"], fit_accuracies(patterns, found["texts"].to_numpy(float))))
-    part = int(min(1.0, max_docs / found["texts"].sum()) * 1_000_000)
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part)
+    sample = texts.where(sampled(max_docs / float(found["texts"].sum()), "text"))
     rows = sample.mapInArrow(show, "pattern bigint, features binary").toArrow()
     if not len(rows):
         return QualityModel(np.zeros(TABLE), 10.0)

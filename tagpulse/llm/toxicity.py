@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import subwords as S
 from tagpulse.llm import words as W
+from tagpulse.llm.sampling import sampled
 
 SIZES = (3, 4, 5, 0)
 TABLE = 1 << 18
@@ -98,8 +99,7 @@ def _train(
 
 def _share(rows: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows, chosen by a hash of their text."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.where(sampled(most / max(1, rows.count()), "text", F.lit(1)))
 
 
 def sample_labels(labels: DataFrame, max_docs: int = 8000) -> DataFrame:
@@ -111,8 +111,7 @@ def sample_labels(labels: DataFrame, max_docs: int = 8000) -> DataFrame:
     parts = []
     for toxic in (0, 1):
         one = rows.where(F.col("toxic") == toxic)
-        part = int(min(1.0, max_docs / max(1, one.count())) * 1_000_000)
-        parts.append(one.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part))
+        parts.append(one.where(sampled(max_docs / max(1, one.count()), "doc_id")))
     return parts[0].unionByName(parts[1])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm.language import fit_language, predict_language
 from tagpulse.llm.quality import fit_quality, keep_good, quality_scores
-from tagpulse.llm.toxicity import fit_toxicity, toxicity_scores
+from tagpulse.llm.toxicity import fit_toxicity, sample_labels, toxicity_scores
 
 #: Invented insults: training texts hold the first four, new texts the others.
 INSULTS = ("vrozzpak", "vrozzpaks", "vrozzpakky", "zvrozzpak", "vrozzpakk", "vrozzpaky")
@@ -72,3 +72,11 @@ def test_quality_is_learned_without_labels(spark, prose, odd):
     assert kept.columns == docs.columns and kept.count() == sum(r.good for r in rows)
     assert all(r.score == 0 for r in quality_scores(odd, model).collect() if r.doc_id in (9001, 9002, 9003))
     assert keep_good(odd.limit(0), fit_quality(odd.limit(0))).count() == 0
+
+
+def test_small_shares_of_large_tables_give_rows(spark):
+    rows = spark.range(16_000_000)
+    labels = sample_labels(rows.select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic")), max_docs=7)
+    assert {r.toxic for r in labels.collect()} == {0, 1}
+    texts = rows.select(F.concat(F.lit("ba"), "id").alias("text"), F.when(F.col("id") % 2 == 0, "aa").otherwise("bb").alias("lang"))
+    assert fit_language(texts, max_docs=7, epochs=1).languages == ["aa", "bb"]
