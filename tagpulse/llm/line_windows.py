@@ -1,7 +1,9 @@
 """Removing passages that earlier documents already hold.
 
 A text is read as lines; a line of running text is also cut after each
-sentence.  Every three consecutive pieces form a window.  A window whose hash
+sentence.  Long lines and sentences are cut further into pieces, at words that
+depend on the words around them only, so a passage has the same pieces wherever
+it stands.  Every three consecutive pieces form a window.  A window whose hash
 occurs earlier in the corpus, by ``doc_id`` and then by place, is a repeat, and
 the pieces that long enough runs of repeats cover are taken out of the text.
 """
@@ -19,6 +21,11 @@ from pyspark.sql import functions as F
 from tagpulse.llm import words as W
 
 WINDOW = 3
+#: Lines of more words are cut into pieces, once at least in every CUT_SPAN words.
+#: With these two numbers, any passage of over 50 words holds a window and PART_WORDS words in common pieces.
+LONG_LINE, CUT_SPAN = 12, 7
+#: The least length of a repeat that holds neither three whole lines nor a whole text.
+PART_WORDS = 25
 #: So many bytes count as a word where blanks are rare.
 WORD_BYTES = 6
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -34,7 +41,12 @@ def pieces(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opens[1:] = _STOPS[last[2]] | np.isin(last[0] << 16 | last[1] << 8 | last[2], _WIDE_STOPS)
     opens[1:] |= breaks[ends] < breaks[words.start[1:]]
     opens[words.first[:-1][np.diff(words.first) > 0]] = True
-    found = np.flatnonzero(opens)
+    cuts = opens.copy()
+    if len(opens) >= CUT_SPAN:
+        line = np.cumsum(opens) - 1
+        inside = np.flatnonzero((line[: 1 - CUT_SPAN] == line[CUT_SPAN - 1 :]) & (np.bincount(line)[line[: 1 - CUT_SPAN]] > LONG_LINE))
+        cuts[inside + np.lib.stride_tricks.sliding_window_view(words.hash, CUT_SPAN)[inside].argmin(axis=1)] = True
+    found = np.flatnonzero(cuts)
     return found, opens[found], np.searchsorted(found, words.first)
 
 
@@ -86,21 +98,21 @@ def repeats(docs: DataFrame) -> DataFrame:
             lead = np.flatnonzero(np.diff(key, prepend=~key[:1]) != 0)
             group = np.repeat(lead, np.diff(lead, append=len(key)))
             seen = (doc != doc[group]) | (line != line[group])
-            start = np.where(seen & (doc == doc[group]), np.maximum(line, line[group] + WINDOW), line)
+            skip = np.where(seen & (doc == doc[group]), np.maximum(0, line[group] + WINDOW - line), 0)
             spread = W.mix(doc.astype(W.U) * W.U(3) + line.astype(W.U))
             in_place = np.lexsort((line, doc))  # neighbouring rows are alike, and so take less room in a shuffle
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x[in_place]) for x in (np.where(seen, spread, key).view(np.int64), doc, line, start, seen)],
-                ["key", "doc_id", "line", "start", "seen"],
+                [pa.array(x[in_place]) for x in (np.where(seen, spread, key).view(np.int64), line, doc, skip, seen)],
+                ["key", "line", "doc_id", "skip", "seen"],
             )
 
     found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    rows = found.mapInArrow(find, "key bigint, doc_id bigint, line bigint, start bigint, seen boolean")
+    rows = found.mapInArrow(find, "key bigint, line bigint, doc_id bigint, skip bigint, seen boolean")
     earlier = Window.partitionBy("key", "seen").orderBy("doc_id", "line").rowsBetween(Window.unboundedPreceding, 0)
     first_doc, first_line = F.first("doc_id").over(earlier), F.first("line").over(earlier)
     start = F.when(
         ~F.col("seen") & (F.col("first_doc") == F.col("doc_id")), F.greatest("line", F.col("first_line") + WINDOW)
-    ).otherwise(F.col("start"))
+    ).otherwise(F.col("line") + F.col("skip"))
     return (
         rows.withColumns({"first_doc": first_doc, "first_line": first_line})
         .where("seen OR first_doc != doc_id OR first_line != line")
@@ -115,6 +127,7 @@ def _cutter(min_words: int):
         for k in np.flatnonzero(ranges.notna().to_numpy()):
             words = W.scan(pa.array([texts.iloc[k]], pa.string()), characters=True)
             parts, opens, _ = pieces(words)
+            lines = np.append(np.flatnonzero(opens), len(parts))
             edges = np.append(words.start[parts], len(words.data))
             edges[0] = 0
             data = words.data.tobytes()
@@ -123,8 +136,10 @@ def _cutter(min_words: int):
                 repeated[span["line"] + 1 : min(span["stop"], len(parts)) + 1] = True
                 covered[span["start"] : span["stop"]] = True
             for a, b in np.flatnonzero(np.diff(repeated)).reshape(-1, 2):
+                whole = np.searchsorted(lines, b, "right") - 1 - np.searchsorted(lines, a)
                 passage = data[edges[a] : edges[b]]
-                if max(len(passage.split()), len(passage) / WORD_BYTES) < min_words:
+                least = min_words if whole >= min(WINDOW, len(lines) - 1) else max(min_words, PART_WORDS)
+                if max(len(passage.split()), len(passage) / WORD_BYTES) < least:
                     covered[a:b] = False
             if covered.any():
                 kept[k] = b"".join(data[edges[i] : edges[i + 1]] for i in np.flatnonzero(~covered)).decode()
@@ -140,7 +155,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 8, count_as: str | N
     The first occurrence stays, by ``doc_id`` and then by place in the text.
     Adjoining and overlapping repeats are merged before they are judged and cut.
     ``min_words`` is the least length of a merged repeat of three or more lines,
-    or of a whole text: shorter ones repeat by chance.  Where blanks are rare, six bytes count as a word.
+    or of a whole text: shorter ones repeat by chance.  Parts of lines count from
+    25 words on.  Where blanks are rare, six bytes count as a word.
 
     Rows and all other columns stay as they are; ``count_as`` names a column to
     add with the number of lines that lost text (it replaces one of that name).  A text

@@ -86,10 +86,11 @@ def test_later_occurrences_of_passages_are_cut(spark, prose):
 
 def test_repeated_passages_of_any_shape_are_cut(spark, prose):
     menu = "".join(f"{w}\n" for w in prose(60, 60).replace(".", "").split())
+    sentence = prose(61, 60).replace(".", "") + ". "
     rng = np.random.default_rng(4)
     chinese = "".join("".join(map(chr, rng.integers(0x4E00, 0x9000, 12))) + "。" for _ in range(12))
     rows, want = [], {}
-    for k, passage in enumerate((menu, chinese)):
+    for k, passage in enumerate((menu, sentence, chinese)):
         for j in range(2):
             before, after = prose(100 * k + 10 * j, 27) + "\n", prose(100 * k + 10 * j + 5, 27)
             rows.append((10 * k + j, before + passage + after, "s", 0))
@@ -101,6 +102,13 @@ def test_repeated_passages_of_any_shape_are_cut(spark, prose):
     assert {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()} == want
 
 
+def test_part_of_a_long_sentence_is_found_again(spark, prose):
+    passage = prose(70, 51).replace(".", "")
+    rows = [(k, f"{prose(700 + k, 20)} {passage} {prose(800 + k, 20)}".replace(".", ""), "s", 0) for k in range(40)]
+    left = {r.doc_id: len(r.text.split()) for r in remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert left[0] == 91 and all(40 <= left[k] <= 66 for k in range(1, 40))
+
+
 def test_leaks_are_items_inside_documents(spark, prose):
     items = {k: prose(200 + k, 8 + 6 * k) for k in range(12)}
     rows = [(100 + k, f"{prose(k, 700)} {t.upper()} {prose(k + 30, 900)}", "s", 0) for k, t in items.items()]
