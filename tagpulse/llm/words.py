@@ -88,6 +88,11 @@ def unspaced(data: np.ndarray) -> np.ndarray:
     )
 
 
+def within(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each length, in a row."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 def letters(data: np.ndarray) -> np.ndarray:
     """A 64-bit value for each byte; all white space is alike, and so are A and a."""
     return _LETTER[data]
