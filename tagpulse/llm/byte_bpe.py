@@ -178,26 +178,44 @@ def shared_vocabulary(ranks: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(ranks, pattern)
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = PIECES) -> DataFrame:
-    """``doc_id, token_ids`` for every row of ``docs``; only doc_id and text are read.
+OUTPUTS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
-    Special tokens are not looked for: their names in a text are ordinary text.
-    A null or empty text has an empty list.  Repeated rows stay.  Whole texts are
-    encoded; one of many megabytes takes about a hundred times its size in memory.
-    Letters newer than the installed ``regex`` module count as signs.
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column from all bytes in a row and the offsets of each value's."""
+    buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, buffers).cast(pa.binary())
+
+
+def encode_documents(
+    docs: DataFrame, ranks: bytes, outputs: tuple[str, ...] = ("token_ids",), pattern: str = PIECES
+) -> DataFrame:
+    """``doc_id`` and ``outputs`` for every row of ``docs``; only doc_id and text are read.
+
+    Outputs are ``token_ids``; ``packed_ids``, the same as unsigned 32-bit
+    little-endian integers, for flat token files; and ``decoded``, the bytes that
+    the ids give, to check that nothing was lost.  Special tokens are not looked
+    for: their names in a text are ordinary text.  A null or empty text has empty
+    outputs.  Repeated rows stay.  Whole texts are encoded; one of many megabytes
+    takes about a hundred times its size in memory.  Letters newer than the
+    installed ``regex`` module count as signs.
     """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared_vocabulary(sent.value, pattern)
+        make = {
+            "token_ids": lambda ids, ends: pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32))),
+            "packed_ids": lambda ids, ends: _binary(ids.astype("<u4"), 4 * ends),
+            "decoded": lambda ids, ends: _binary(*vocabulary.decode(ids, ends)),
+        }
         for batch in batches:
             for low, high in W.slices(batch.column(1)):
-                ids, ends = vocabulary.encode(batch.column(1)[low:high])
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], lists], ["doc_id", "token_ids"])
+                found = vocabulary.encode(batch.column(1)[low:high])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], *(make[o](*found) for o in outputs)], ["doc_id", *outputs])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id bigint, token_ids array<int>"
+        encode, ", ".join(["doc_id bigint", *(f"{o} {OUTPUTS[o]}" for o in outputs)])
     )
 
 
@@ -217,9 +235,6 @@ def decode_documents(encoded: DataFrame, ranks: bytes, pattern: str = PIECES) ->
                 lists = part.column(1)
                 counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
                 data, ends = vocabulary.decode(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(counts)]))
-                texts = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), part.num_rows, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]
-                ).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), lists, texts], ["doc_id", "token_ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, _binary(data, ends)], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(decode, "doc_id bigint, token_ids array<int>, decoded binary")

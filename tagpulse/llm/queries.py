@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tagpulse.llm import byte_bpe, decontamination, embedding_duplicates, language, lexical_search, line_windows
 from tagpulse.llm import near_duplicates, quality, sentencepiece_codec, toxicity, url_rules
@@ -97,19 +94,13 @@ def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return lexical_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=20)
 
 
-@F.pandas_udf(StringType())
-def _ids_digest(token_ids: pd.Series) -> pd.Series:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
-    return token_ids.map(lambda ids: hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
-
-
 def byte_encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many byte-level tokens each document has, with checksums of the ids and of the text decoded from them."""
     ranks = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE_FILE))
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(_table(spark, base_dir, "documents"), ranks), ranks)
-    return decoded.select(
+    encoded = byte_bpe.encode_documents(_table(spark, base_dir, "documents"), ranks, ("packed_ids", "decoded"))
+    return encoded.select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _ids_digest("token_ids").alias("ids_sha256"),
+        (F.octet_length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -33,6 +33,10 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, library, pro
     for r in rows:
         assert r.token_ids == library.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
+    ids = {r.doc_id: r.token_ids for r in rows}
+    for r in B.encode_documents(docs, ranks, ("packed_ids", "decoded")).collect():
+        assert np.frombuffer(r.packed_ids, "<u4").tolist() == ids[r.doc_id]
+        assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
     assert B.encode_documents(docs.limit(0), ranks).count() == 0
 
 
