@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tagpulse.operators import events as EV
 from tagpulse.plans import approximate as AP
 from tagpulse.plans import attendee_analytics as AA
+from tagpulse.plans import audience as AU
 from tagpulse.plans import dictionary_quality as DQ
+from tagpulse.plans import erasure as ER
 from tagpulse.plans import event_analytics as EA
 from tagpulse.plans import learning as ML
 from tagpulse.plans import log_activity as LA
@@ -21,6 +23,8 @@ from tagpulse.plans import merge as MERGE
 from tagpulse.plans import quarantine as Q
 from tagpulse.plans import reports as R
 from tagpulse.plans import run as RUN
+from tagpulse.plans import similar_events as SE
+from tagpulse.plans import snapshots as SN
 from tagpulse.plans.common import vocabulary_hits
 from tagpulse.sources import dictionaries as D
 from tagpulse.sources import logs as L
@@ -35,12 +39,20 @@ def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
 
 # Sources -------------------------------------------------------------------
 
+def _log_table(spark: SparkSession, base_dir: str, status: str) -> DataFrame:
+    out = fresh_dir(spark, "log-lines")
+    L.write_log_tables(spark, *_t(spark, base_dir, "log_lines"), out)
+    return L.read_log_table(spark, out, status)
+
+
 def parse_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.parse_log_lines(*_t(spark, base_dir, "log_lines"))
+    """Store the log as parsed and quarantined lines, and return the parsed ones."""
+    return _log_table(spark, base_dir, L.PARSED)
 
 
 def quarantine_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.quarantine_log_lines(*_t(spark, base_dir, "log_lines"))
+    """Store the log as parsed and quarantined lines, and return the quarantined ones."""
+    return _log_table(spark, base_dir, L.QUARANTINED)
 
 
 def split_tsv_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,7 +84,11 @@ def flatten_attendee_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.quarantine_bad_pages(*_t(spark, base_dir, "search_pages", "attendee_pages"))
+    """Store the pages as good and quarantined ones, and return the quarantined ones."""
+    out = fresh_dir(spark, "pages")
+    search_pages, attendee_pages = _t(spark, base_dir, "search_pages", "attendee_pages")
+    P.write_page_tables(spark, out, search_pages=search_pages, attendee_pages=attendee_pages)
+    return P.read_quarantined_pages(spark, out)
 
 
 # Log reports ---------------------------------------------------------------
@@ -161,6 +177,10 @@ def top_keywords_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return LA.top_keywords_per_city(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines"))
 
 
+def trending_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    return LA.trending_keywords(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines"))
+
+
 def city_keyword_active_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return LA.city_keyword_active_days(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines"))
 
@@ -247,6 +267,18 @@ def log_event_keyword_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def event_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AU.event_audience(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines", "search_pages"))
+
+
+def event_summary_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store both snapshots' pages as good and quarantined ones, and compare the summaries of the good ones."""
+    out = fresh_dir(spark, "snapshots")
+    earlier, later, tag_lines = _t(spark, base_dir, "search_pages", "later_search_pages", "tag_lines")
+    P.write_page_tables(spark, out, earlier=earlier, later=later)
+    return SN.event_summary_delta(*(P.read_good_pages(spark, out, s, "keyword") for s in ("earlier", "later")), tag_lines)
+
+
 # Attendee analytics --------------------------------------------------------
 
 def attendee_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,6 +301,10 @@ def city_attendee_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return AA.city_attendee_reach(*_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines"))
 
 
+def similar_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SE.similar_events(*_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines"))
+
+
 def attendee_event_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return AA.attendee_event_components(
         spark, *_t(spark, base_dir, "search_pages", "attendee_pages", "tag_lines")
@@ -310,6 +346,12 @@ def merge_daily_city_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def forget_attendees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the attendee pages without people who are listed under several names, and return the remaining entries."""
+    store = ER.forget_people_with_two_names(spark, *_t(spark, base_dir, "attendee_pages"), fresh_dir(spark, "attendee-pages"))
+    return P.flatten_attendee_pages(store).select("event_id", "page", "user_id", "user_name")
+
+
 # Learning ------------------------------------------------------------------
 
 def attendance_model(spark: SparkSession, base_dir: str) -> DataFrame:

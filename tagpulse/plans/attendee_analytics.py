@@ -44,7 +44,7 @@ def _events_with_good_pages(attendee_pages: DataFrame) -> DataFrame:
 
 def events_without_attendees(search_pages: DataFrame, attendee_pages: DataFrame, tag_lines: DataFrame) -> DataFrame:
     """Searched events with no usable attendee page."""
-    hits = vocabulary_hits(search_pages, tag_lines)
+    hits = vocabulary_hits(search_pages, tag_lines).where(F.col("event_id").isNotNull())
     per_event = hits.groupBy("event_id").agg(F.count_distinct("keyword").alias("keywords"))
     missing = per_event.join(_events_with_good_pages(attendee_pages), "event_id", "left_anti")
     return missing.join(_stated_attendance(search_pages), "event_id", "left").select(
@@ -72,7 +72,8 @@ def attendance_gaps(search_pages: DataFrame, attendee_pages: DataFrame, tag_line
     )
 
 
-def _event_users(attendee_pages: DataFrame) -> DataFrame:
+def event_users(attendee_pages: DataFrame) -> DataFrame:
+    """Distinct ``event_id, user_id`` of the listed attendees that have an id."""
     return (
         flatten_attendee_pages(attendee_pages)
         .where(F.col("user_id").isNotNull())
@@ -85,7 +86,7 @@ def user_keyword_affinity(search_pages: DataFrame, attendee_pages: DataFrame, ta
     """Per (user, keyword): distinct events of that keyword listing the user."""
     keyword_events = vocabulary_hits(search_pages, tag_lines).select("keyword", "event_id").distinct()
     return (
-        keyword_events.join(_event_users(attendee_pages), "event_id")
+        keyword_events.join(event_users(attendee_pages), "event_id")
         .groupBy("user_id", "keyword")
         .agg(F.count(F.lit(1)).alias("events"))
     )
@@ -94,9 +95,9 @@ def user_keyword_affinity(search_pages: DataFrame, attendee_pages: DataFrame, ta
 def city_attendee_reach(search_pages: DataFrame, attendee_pages: DataFrame, tag_lines: DataFrame) -> DataFrame:
     """Per event city: distinct events and distinct listed attendees."""
     city_events = vocabulary_hits(search_pages, tag_lines).select("city", "event_id").distinct()
-    events = city_events.groupBy("city").agg(F.count(F.lit(1)).alias("events"))
+    events = city_events.groupBy("city").agg(F.count("event_id").alias("events"))
     users = (
-        city_events.join(_event_users(attendee_pages), "event_id")
+        city_events.join(event_users(attendee_pages), "event_id")
         .select("city", "user_id")
         .distinct()
         .groupBy("city")
@@ -128,7 +129,7 @@ def attendee_event_components(
 
     shared_dir(spark)
     events = vocabulary_hits(search_pages, tag_lines).select("event_id").distinct()
-    edges = _event_users(attendee_pages).join(events, "event_id", "left_semi").checkpoint()
+    edges = event_users(attendee_pages).join(events, "event_id", "left_semi").checkpoint()
     labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
     for _ in range(max_rounds):
         event_labels = edges.join(labels, "user_id").groupBy("event_id").agg(F.min("label").alias("ev"))
@@ -166,7 +167,7 @@ EVENTS_WITHOUT_ATTENDEES_SQL = event_sql(P.ATTENDEE_ITEMS_CTE) + """
 SELECT h.event_id, count(DISTINCT h.keyword) AS keywords,
        (SELECT max(f.attending_count) FROM flat_search f WHERE f.event_id = h.event_id) AS attending_count
 FROM hits h
-WHERE h.event_id NOT IN (SELECT event_id FROM attendee_good)
+WHERE h.event_id IS NOT NULL AND h.event_id NOT IN (SELECT event_id FROM attendee_good)
 GROUP BY h.event_id"""
 
 ATTENDANCE_GAPS_SQL = event_sql(P.ATTENDEE_ITEMS_CTE) + """

@@ -8,7 +8,7 @@ an event counts once where the question asks for events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import tokenize
@@ -31,6 +31,12 @@ from tagpulse.sources.pages import decode_search_pages, flatten_attendee_pages,
 from tagpulse.sources.sqltext import with_ctes
 
 
+def _attendance_of_events() -> Column:
+    """Summed ``_att`` over rows of one event each; hits without an event id are no event."""
+    known = F.when(F.col("event_id").isNotNull(), F.col("_att"))
+    return F.coalesce(F.sum(known), F.lit(0)).cast("bigint")
+
+
 def keyword_event_stats(search_pages: DataFrame, tag_lines: DataFrame) -> DataFrame:
     """Per vocabulary keyword: hits, distinct events, cities, pages and attendance."""
     hits = vocabulary_hits(search_pages, tag_lines)
@@ -41,7 +47,7 @@ def keyword_event_stats(search_pages: DataFrame, tag_lines: DataFrame) -> DataFr
     )
     per_event = hits.groupBy("keyword", "event_id").agg(F.max("attending_count").alias("_att"))
     events = per_event.groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("_att").cast("bigint").alias("attendance")
+        F.count("event_id").alias("events"), _attendance_of_events().alias("attendance")
     )
     return counts.join(events, "keyword").select("keyword", "hits", "events", "cities", "pages", "attendance")
 
@@ -51,7 +57,7 @@ def city_day_events(search_pages: DataFrame, tag_lines: DataFrame) -> DataFrame:
     hits = vocabulary_hits(search_pages, tag_lines)
     per_event = hits.groupBy("day", "city", "event_id").agg(F.max("attending_count").alias("_att"))
     events = per_event.groupBy("day", "city").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("_att").cast("bigint").alias("visitors")
+        F.count("event_id").alias("events"), _attendance_of_events().alias("visitors")
     )
     keywords = hits.groupBy("day", "city").agg(F.count_distinct("keyword").alias("keywords"))
     return events.join(keywords, ["day", "city"]).select("day", "city", "events", "visitors", "keywords")
@@ -82,7 +88,7 @@ def description_word_event_frequency(search_pages: DataFrame, tag_lines: DataFra
     """
     texts = vocabulary_hits(search_pages, tag_lines).select("event_id", "description").distinct()
     words = texts.select("event_id", F.explode(tokenize("description")).alias("word")).distinct()
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("events"))
+    return words.groupBy("word").agg(F.count("event_id").alias("events"))
 
 
 def paging_repeats(search_pages: DataFrame) -> DataFrame:
@@ -163,12 +169,13 @@ def log_event_keyword_matches(
 KEYWORD_EVENT_STATS_SQL = event_sql() + """
 SELECT h.keyword, count(*) AS hits, count(DISTINCT event_id) AS events, count(DISTINCT city) AS cities,
        count(DISTINCT page) AS pages,
-       (SELECT CAST(sum(m) AS BIGINT) FROM (SELECT max(attending_count) AS m FROM hits x
-                                            WHERE x.keyword = h.keyword GROUP BY event_id)) AS attendance
+       coalesce((SELECT CAST(sum(m) AS BIGINT) FROM (SELECT max(attending_count) AS m FROM hits x
+                 WHERE x.keyword = h.keyword AND event_id IS NOT NULL GROUP BY event_id)), 0) AS attendance
 FROM hits h GROUP BY h.keyword"""
 
 CITY_DAY_EVENTS_SQL = event_sql() + """
-SELECT day, city, count(*) AS events, CAST(sum(m) AS BIGINT) AS visitors,
+SELECT day, city, count(event_id) AS events,
+       CAST(coalesce(sum(m) FILTER (WHERE event_id IS NOT NULL), 0) AS BIGINT) AS visitors,
        (SELECT count(DISTINCT keyword) FROM hits x WHERE x.day = e.day AND x.city = e.city) AS keywords
 FROM (SELECT day, city, event_id, max(attending_count) AS m FROM hits GROUP BY ALL) e
 GROUP BY day, city"""

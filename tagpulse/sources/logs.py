@@ -11,25 +11,36 @@ rule they break, so one bad line never stops a run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import day_prefix, parse_int64, split_fields
 from tagpulse.operators.barrier import compute_once
+from tagpulse.sinks.tables import write_table
 from tagpulse.sources.sqltext import java_split_sql, with_ctes
 
 TIMESTAMP_FIELD = 1
 CITY_FIELD = 6
 TAGS_FIELD = 20
 MIN_FIELDS = 21
+VISITOR_FIELD = 3
 
 PARSED_COLUMNS = ["file_name", "line_no", "ts_raw", "day", "city_id", "tags_id", "n_fields"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "reason", "line"]
 
+PARSED, QUARANTINED = "parsed", "quarantined"
+STORED_SCHEMA = (
+    "file_name string, line_no bigint, ts_raw string, day string, city_id bigint, tags_id string, n_fields int, "
+    "reason string, line string, status string"
+)
+STORED_COLUMNS = [column.split()[0] for column in STORED_SCHEMA.split(", ")]
 
-def classify_log_lines(log_lines: DataFrame) -> DataFrame:
+
+def classify_log_lines(log_lines: DataFrame, **further: int) -> DataFrame:
     """Split every line once and attach its parsed fields and failure reason.
 
+    ``further`` names columns to add, each with the position of its field.
+
     ``reason`` is null for well-formed lines, else ``too_few_fields``,
     ``short_timestamp`` or ``bad_city_id``, the first check that fails.
     """
@@ -43,6 +54,7 @@ def classify_log_lines(log_lines: DataFrame) -> DataFrame:
         ts_raw=F.get(F.col("fields"), TIMESTAMP_FIELD),
         city_id=parse_int64(F.get(F.col("fields"), CITY_FIELD)),
         tags_id=F.get(F.col("fields"), TAGS_FIELD),
+        **{name: F.get(F.col("fields"), at) for name, at in further.items()},
     )
     reason = (
         F.when(F.col("n_fields") < MIN_FIELDS, F.lit("too_few_fields"))
@@ -87,16 +99,33 @@ def quarantine_log_lines(log_lines: DataFrame) -> DataFrame:
     return classify_log_lines(log_lines).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def write_log_tables(log_lines: DataFrame, out: str, mode: str = "errorifexists") -> None:
-    """Write parsed and quarantined lines in one pass over the input.
+def tagged_visits(log_lines: DataFrame) -> DataFrame:
+    """Distinct ``city_id, tags_id, visitor_id`` of the well-formed lines that name a visitor."""
+    lines = classify_log_lines(log_lines, visitor_id=VISITOR_FIELD)
+    named = F.col("reason").isNull() & ~F.col("visitor_id").isin("", "null")
+    return lines.where(named).select("city_id", "tags_id", "visitor_id").distinct()
+
 
-    Both land in one Parquet table partitioned by ``status`` (``parsed`` or
-    ``quarantined``), so the raw text is split once.
+def write_log_tables(spark: SparkSession, log_lines: DataFrame, out: str) -> None:
+    """Write every line to ``out``, parsed or quarantined, in one pass over the input.
+
+    The two tables are the parts of one folder that appears as a whole when the
+    write has finished, so together they always hold each input line once.
+    Only quarantined lines keep their text.  Fails if ``out`` exists.
     """
-    classified = classify_log_lines(log_lines).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantined"))
+    lines = classify_log_lines(log_lines).withColumns(
+        {
+            "status": F.when(F.col("reason").isNull(), F.lit(PARSED)).otherwise(F.lit(QUARANTINED)),
+            "line": F.when(F.col("reason").isNotNull(), F.col("line")),
+        }
     )
-    classified.drop("arrived_at").write.mode(mode).partitionBy("status").parquet(out)
+    write_table(spark, lines.select(*STORED_COLUMNS), out, "status")
+
+
+def read_log_table(spark: SparkSession, out: str, status: str) -> DataFrame:
+    """The parsed or the quarantined lines that ``write_log_tables`` stored in ``out``."""
+    columns = {PARSED: PARSED_COLUMNS, QUARANTINED: QUARANTINE_COLUMNS}[status]
+    return spark.read.schema(STORED_SCHEMA).parquet(out).where(F.col("status") == status).select(*columns)
 
 
 # Reference SQL -------------------------------------------------------------

@@ -10,16 +10,22 @@ the quarantine instead of failing the run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagpulse.sinks.tables import write_table
 from tagpulse.sources.sqltext import with_ctes
 
 START_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
 START_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}\z"
 _BAD = "_unparsed"
 
+GOOD, QUARANTINED = "good", "quarantined"
+PAGE_TABLE_SCHEMA = "page_key string, page int, fetched_at timestamp, body string, source string, status string"
+
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -93,6 +99,7 @@ def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok, string_path
             key,
             "page",
             "fetched_at",
+            "body",
             F.from_json(
                 "body",
                 page_schema(item),
@@ -110,7 +117,7 @@ def _decode(pages: DataFrame, key: str, item: T.StructType, item_ok, string_path
         & F.col("_strings")
         & F.coalesce("_single", F.lit(False))
     )
-    return decoded.select(key, "page", "fetched_at", F.col("p.data").alias("data"), good.alias("good"))
+    return decoded.select(key, "page", "fetched_at", "body", F.col("p.data").alias("data"), good.alias("good"))
 
 
 def _start_time_ok(e: Column) -> Column:
@@ -179,17 +186,48 @@ def flatten_attendee_pages(attendee_pages: DataFrame) -> DataFrame:
 
 def quarantine_bad_pages(search_pages: DataFrame, attendee_pages: DataFrame) -> DataFrame:
     """Distinct stored pages whose body is unusable: ``source, page_key, page, fetched_at``."""
+    pages = _sorted_out(search_pages, "search_pages").unionByName(_sorted_out(attendee_pages, "attendee_pages"))
+    return pages.where(F.col("status") == QUARANTINED).select("source", "page_key", "page", "fetched_at")
 
-    def bad(decoded: DataFrame, key: str, source: str) -> DataFrame:
-        return decoded.where(~F.col("good")).select(
-            F.lit(source).alias("source"), F.col(key).alias("page_key"), "page", "fetched_at"
-        )
 
-    return bad(decode_search_pages(search_pages), "keyword", "search_pages").unionByName(
-        bad(decode_attendee_pages(attendee_pages), "event_id", "attendee_pages")
+def _sorted_out(pages: DataFrame, source: str) -> DataFrame:
+    """Distinct stored pages in ``PAGE_TABLE_SCHEMA``; event searches have a ``keyword``, attendee lists an ``event_id``."""
+    searched = "keyword" in pages.columns
+    decoded, key = (decode_search_pages(pages), "keyword") if searched else (decode_attendee_pages(pages), "event_id")
+    return decoded.select(
+        F.col(key).alias("page_key"),
+        "page",
+        "fetched_at",
+        "body",
+        F.lit(source).alias("source"),
+        F.when(F.col("good"), F.lit(GOOD)).otherwise(F.lit(QUARANTINED)).alias("status"),
     )
 
 
+def write_page_tables(spark: SparkSession, out: str, **pages: DataFrame) -> None:
+    """Write the distinct pages of each named source to ``out``, good or quarantined.
+
+    Every page is checked once.  All tables are parts of one folder that appears as a
+    whole, so the good and the bad pages together are the stored ones.  Fails if
+    ``out`` exists.
+    """
+    tables = [_sorted_out(df, source) for source, df in pages.items()]
+    write_table(spark, functools.reduce(DataFrame.unionByName, tables), out, "source", "status")
+
+
+def read_quarantined_pages(spark: SparkSession, out: str) -> DataFrame:
+    """``source, page_key, page, fetched_at`` of the unusable pages stored in ``out``."""
+    stored = spark.read.schema(PAGE_TABLE_SCHEMA).parquet(out)
+    return stored.where(F.col("status") == QUARANTINED).select("source", "page_key", "page", "fetched_at")
+
+
+def read_good_pages(spark: SparkSession, out: str, source: str, key: str) -> DataFrame:
+    """The usable pages of ``source`` stored in ``out``, with ``key`` (``keyword`` or ``event_id``) as they were given."""
+    stored = spark.read.schema(PAGE_TABLE_SCHEMA).parquet(out)
+    good = stored.where((F.col("source") == source) & (F.col("status") == GOOD))
+    return good.select(F.col("page_key").alias(key), "page", "fetched_at", "body")
+
+
 # Reference SQL -------------------------------------------------------------
 # DuckDB's json_valid decides parseability; entries are read with JSON paths.
 

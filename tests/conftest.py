@@ -14,7 +14,7 @@ import pytest
 
 from tagpulse.session import local_session
 
-TABLES = ("log_lines", "tag_lines", "city_lines", "search_pages", "attendee_pages")
+TABLES = ("log_lines", "tag_lines", "city_lines", "search_pages", "attendee_pages", "later_search_pages")
 
 
 @pytest.fixture(scope="session")

@@ -6,11 +6,15 @@ import pytest
 
 from tagpulse import jobs
 from tagpulse.plans import attendee_analytics as AA
+from tagpulse.plans import audience as AU
 from tagpulse.plans import dictionary_quality as DQ
+from tagpulse.plans import erasure as ER
 from tagpulse.plans import event_analytics as EA
 from tagpulse.plans import log_activity as LA
 from tagpulse.plans import quarantine as Q
 from tagpulse.plans import reports as R
+from tagpulse.plans import similar_events as SE
+from tagpulse.plans import snapshots as SN
 from tagpulse.sources import dictionaries as D
 from tagpulse.sources import logs as L
 from tagpulse.sources import pages as P
@@ -74,6 +78,11 @@ CASES = [
     (jobs.user_keyword_affinity, AA.USER_KEYWORD_AFFINITY_SQL),
     (jobs.city_attendee_reach, AA.CITY_ATTENDEE_REACH_SQL),
     (jobs.quarantine_summary, Q.QUARANTINE_SUMMARY_SQL),
+    (jobs.trending_keywords, LA.TRENDING_KEYWORDS_SQL),
+    (jobs.event_audience, AU.EVENT_AUDIENCE_SQL),
+    (jobs.event_summary_delta, SN.EVENT_SUMMARY_DELTA_SQL),
+    (jobs.similar_events, SE.SIMILAR_EVENTS_SQL),
+    (jobs.forget_attendees, ER.FORGET_ATTENDEES_SQL),
 ]
 
 
