@@ -10,7 +10,8 @@ so the number of passes follows from the number of vectors.
 Dense groups hold far more links than neighbours.  Their links are therefore
 counted inside each component: vectors within half the threshold angle of the
 component's mean are all linked with each other, and the others are compared
-with the whole component in blocks.
+with the whole component in blocks.  Where vectors cancel out, there is no mean
+and all are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.operators.components import connected_components
+from tagpulse.operators.skew import split_join
 from tagpulse.session import shared_dir
 
 SIGNS = 64
@@ -113,8 +115,10 @@ def _links(members: DataFrame, least: float) -> DataFrame:
 
     half = math.cos(math.acos(least) / 2) + 1e-9
     placed = (
-        members.join(means, "component")
-        .withColumn("core", dot("unit", "mean") >= half * F.sqrt(dot("mean", "mean")))
+        split_join(members, means, "component")
+        .withColumn("spread", F.sqrt(dot("mean", "mean")))
+        .withColumn("core", (F.col("spread") > 0) & (dot("unit", "mean") >= half * F.col("spread")))
+        .drop("spread")
         .drop("mean")
         .checkpoint()
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import subwords as S
 from tagpulse.llm import words as W
-from tagpulse.llm.sampling import sampled
+from tagpulse.llm.sampling import different_texts
 
 SIZES = (2, 3, 4, 0)
 TABLE = 1 << 17
@@ -100,15 +100,15 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language(labelled: DataFrame, max_docs: int = 400, epochs: int = 6, seed: int = 3) -> LanguageModel:
     """Learn from ``text, lang`` rows; rows with a null in either, or without a letter, are left out.
 
-    About ``max_docs`` texts of each language are used, chosen by a hash of
-    the text.  Half of the training chains join passages of two languages, so
-    that the transitions also learn to switch.
+    About ``max_docs`` different texts of each language are used, chosen by a
+    hash of the text, and of each up to four passages of half a chain, spread
+    evenly.  Half of the training chains join passages of two languages, so that
+    the transitions also learn to switch.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = rows.groupBy("lang").agg((F.lit(float(max_docs)) / F.count(F.lit(1))).alias("share"))
-    chosen = rows.join(counts, "lang").where(sampled(F.col("share"), "text"))
+    chosen = different_texts(rows, max_docs, "lang")
     found = chosen.select("lang", "text").mapInArrow(_passages, "lang string, cells array<int>, sizes array<int>").toArrow()
     languages = sorted(set(found.column("lang").to_pylist()))
     weights, moves = np.zeros((TABLE, max(1, len(languages))), np.float32), np.zeros((len(languages),) * 2)

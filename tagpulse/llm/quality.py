@@ -5,6 +5,8 @@ maximisation over the counts of all vote patterns estimates how far each
 heuristic can be trusted, and so how likely a text with given votes is good.
 These likely labels train a linear scorer on hashed features, which also
 judges texts on which the heuristics have no opinion.
+
+In scripts written without blanks each character counts as a word.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm import words as W
-from tagpulse.llm.sampling import sampled
+from tagpulse.llm.sampling import different_texts
 
 #: Each heuristic: what it measures, up to where a text is good, and from where it is bad.
 HEURISTICS = (
@@ -121,7 +123,7 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is good; 0 for texts without words."""
-        words = W.scan(texts)
+        words = W.scan(texts, characters=True)
         runs, bins = _cells(words, measures(words))
         sums = np.concatenate([[0], np.cumsum(self.weights[runs])])
         odds = np.diff(sums[words.offsets]) / np.maximum(1, np.diff(words.offsets)) + self.weights[bins].sum(axis=1) + self.bias
@@ -129,7 +131,7 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, max_docs: int = 4000, epochs: int = 300) -> QualityModel:
-    """Estimate the heuristics' accuracies on all texts, then train the scorer on about ``max_docs`` of them.
+    """Estimate the heuristics' accuracies on all texts, then train the scorer on about ``max_docs`` different ones.
 
     The votes of all documents reach the driver as counts of vote patterns, of
     which there are at most 3 to the power of the number of heuristics.
@@ -139,7 +141,7 @@ def fit_quality(docs: DataFrame, max_docs: int = 4000, epochs: int = 300) -> Qua
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in W.slices(batch.column(0)):
-                words = W.scan(batch.column(0)[low:high])
+                words = W.scan(batch.column(0)[low:high], characters=True)
                 pattern = votes(measures(words), np.diff(words.first)) @ 3 ** np.arange(len(HEURISTICS))
                 pattern, count = np.unique(pattern[np.diff(words.first) > 0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pattern), pa.array(count)], ["pattern", "texts"])
@@ -147,7 +149,7 @@ def fit_quality(docs: DataFrame, max_docs: int = 4000, epochs: int = 300) -> Qua
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in W.slices(batch.column(0)):
-                words = W.scan(batch.column(0)[low:high])
+                words = W.scan(batch.column(0)[low:high], characters=True)
                 values = measures(words)
                 runs, bins = _cells(words, values)
                 pattern = votes(values, np.diff(words.first)) @ 3 ** np.arange(len(HEURISTICS))
@@ -164,7 +166,7 @@ def fit_quality(docs: DataFrame, max_docs: int = 4000, epochs: int = 300) -> Qua
         return QualityModel(np.zeros(TABLE), 10.0)
     patterns = found["pattern"].to_numpy()[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3
     good = dict(zip(found["pattern"], fit_accuracies(patterns, found["texts"].to_numpy(float))))
-    sample = texts.where(sampled(max_docs / float(found["texts"].sum()), "text"))
+    sample = different_texts(texts.withColumn("all", F.lit(0)), max_docs, "all").select("text")
     rows = sample.mapInArrow(show, "pattern bigint, features binary").toArrow()
     if not len(rows):
         return QualityModel(np.zeros(TABLE), 10.0)

@@ -2,8 +2,8 @@
 
 The model file is parsed and rebuilt for the ``tokenizers`` library, which
 encodes a batch on several threads: normaliser, blank marker, unigram scores or
-merge order, and byte fallback.  Results are compared with SentencePiece's own;
-where a text differs, SentencePiece's ids are returned.
+merge order, and byte fallback.  Its ids are compared with SentencePiece's own, and
+texts that differ are marked.
 """
 
 from __future__ import annotations
@@ -99,10 +99,10 @@ class Codec:
         self.by_word = plain and all(MARKER not in p.piece.lstrip(MARKER) for p in proto.pieces)
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
-        """SentencePiece's ids of each text, and whether the rebuilt tokenizer found the same."""
+        """The rebuilt tokenizer's ids of each text, and whether SentencePiece finds the same."""
         fast = [e.ids for e in self.fast.encode_batch_fast(texts, add_special_tokens=False)]
         own = self.own.encode(texts, num_threads=self.threads)
-        return own, [a == b for a, b in zip(fast, own)]
+        return fast, [a == b for a, b in zip(fast, own)]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.fast.decode_batch(ids, skip_special_tokens=False)

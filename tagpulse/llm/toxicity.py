@@ -11,6 +11,7 @@ word; how bad that word has to be is fitted on documents set aside for it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import subwords as S
 from tagpulse.llm import words as W
-from tagpulse.llm.sampling import sampled
+from tagpulse.llm.sampling import different_texts, sampled
 
 SIZES = (3, 4, 5, 0)
 TABLE = 1 << 18
@@ -30,6 +31,10 @@ WIDTH = 8
 SCALE_SHARE = 25
 #: Documents beyond this number no longer add to a word's weight in training, so copies of one text don't rule it.
 MOST_OFTEN = 30
+#: How many times as often as harmless documents toxic ones must hold a toxic word.
+LIFT = 10.0
+#: Toxic documents that don't count for a word which harmless ones hold too, as a few can do so by chance.
+DOUBT = 3.0
 
 
 @dataclass
@@ -97,11 +102,6 @@ def _train(
     return weights, float(bias[1] - bias[0])
 
 
-def _share(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows, chosen by a hash of their text."""
-    return rows.where(sampled(most / max(1, rows.count()), "text", F.lit(1)))
-
-
 def sample_labels(labels: DataFrame, max_docs: int = 8000) -> DataFrame:
     """About ``max_docs`` rows of ``doc_id, toxic`` for each class, chosen by a hash of the id.
 
@@ -121,13 +121,14 @@ def fit_toxicity(
     """Learn from ``text, toxic`` rows; rows with a null in either are left out.
 
     About ``max_docs`` documents of each class and ``max_words`` distinct words
-    of each class are used, the words of most documents first.  Words of toxic
-    documents count when two or more hold them and no harmless one does; those
-    that then look no worse than harmless words are taken for such.  If a class
-    has no such words, every score is that of the other class.
+    of each class are used, the words of most documents first.  A word counts as
+    toxic by the toxic documents that hold it beyond LIFT times as many as the harmless
+    ones let expect, if those are two or more; so some wrong labels do little harm.
+    Toxic words that then look no worse than harmless ones are taken for such.  If a
+    class has no words, every score is that of the other class.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).where("text != '' AND toxic IN (0, 1)")
-    sample = _share(rows.where("toxic = 1"), max_docs).unionByName(_share(rows.where("toxic = 0"), max_docs)).checkpoint()
+    sample = different_texts(rows, max_docs, "toxic").checkpoint()
     for_scale = F.pmod(F.xxhash64("text", F.lit(2)), F.lit(100)) < SCALE_SHARE
     word = F.explode(F.array_distinct(F.split(F.lower("text"), "[ \\t-\\r]+"))).alias("word")
     counts = (
@@ -136,16 +137,18 @@ def fit_toxicity(
         .where("word != ''")
         .groupBy("word")
         .agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("harmless"))
-        .checkpoint()
     )
+    toxic, harmless = sample.where(~for_scale).agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    expected = F.when(F.col("harmless") > 0, DOUBT + LIFT * toxic / max(1, harmless) * F.col("harmless")).otherwise(0.0)
+    counts = counts.withColumn("excess", F.col("toxic") - expected).checkpoint()
     ranked = [
         counts.where(chosen).orderBy(F.desc(by), F.xxhash64("word"), "word").limit(max_words).toArrow()
-        for chosen, by in (("toxic > 1 AND harmless = 0", "toxic"), ("harmless > 0", "harmless"))
+        for chosen, by in (("excess > 1", "excess"), ("harmless > 0 AND excess <= 1", "harmless"))
     ]
     label = np.repeat([1, 0], [len(t) for t in ranked])
     if len(set(label.tolist())) < 2:
         return ToxicityModel(np.zeros(TABLE), 0.0, 0.0, 40.0 if label.any() else -40.0)
-    often = np.concatenate([np.minimum(t.column(c).to_numpy(), MOST_OFTEN) for t, c in zip(ranked, ("toxic", "harmless"))])
+    often = np.concatenate([np.minimum(t.column(c).to_numpy(), MOST_OFTEN) for t, c in zip(ranked, ("excess", "harmless"))])
     often = often - np.where(label == 1, 1, 0)
     texts = pa.concat_tables(ranked).column("word").combine_chunks()
     cells, sizes = [], []
@@ -180,18 +183,21 @@ def _worst(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _scale(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic fit of ``label`` on ``x``, with both classes weighted alike."""
-    a, b = 1.0, 0.0
-    spread, middle = max(x.std(), 1e-6), x.mean()
-    z = (x - middle) / spread
-    weight = np.where(label == 1, 0.5 / label.mean(), 0.5 / (1 - label.mean()))
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(a * z + b, -30, 30)))
-        error, curve = weight * (p - label), weight * p * (1 - p)
-        hessian = np.array([[(curve * z * z).mean() + 1e-3, (curve * z).mean()], [(curve * z).mean(), curve.mean() + 1e-3]])
-        step = np.linalg.solve(hessian, [(error * z).mean() + 1e-3 * a, error.mean()])
-        a, b = a - np.clip(step[0], -2, 2), b - np.clip(step[1], -2, 2)
-    return a / spread, b - a * middle / spread
+    """Slope and offset that give 0.5 where the classes part best, and 0.95 to the middle one of the toxic texts beyond.
+
+    A few texts on the wrong side, such as wrongly labelled ones, hardly move that place.
+    """
+    order = np.argsort(x, kind="stable")
+    x, label = x[order], label[order]
+    missed, spared = np.cumsum(label) / label.sum(), np.cumsum(1 - label) / (1 - label).sum()
+    gain = np.where(np.append(np.diff(x) > 0, False), spared - missed, 0)
+    if gain.max() <= 0:
+        return 0.0, 0.0
+    at = int(gain.argmax())
+    cut = (x[at] + x[at + 1]) / 2
+    beyond = x[at + 1 :][label[at + 1 :] == 1]
+    slope = math.log(0.95 / 0.05) / (np.median(beyond) - cut)
+    return slope, -slope * cut
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:

@@ -159,3 +159,11 @@ def test_lone_pairs_are_found_among_many_embeddings(spark):
     found = embedding_duplicates(vectors, window=4).where("NOT kept").collect()
     assert all(r.vec_id == r.component_id + 6000 for r in found)
     assert len(found) >= 597
+
+
+def test_links_of_vectors_that_cancel_out(spark):
+    """In a ring of sign vectors each is linked with the two next to it on either side, and their mean is zero."""
+    ring = [[1.0 if (i - k) % 128 < 64 else -1.0 for i in range(64)] for k in range(128)]
+    rows = spark.createDataFrame([(k, v, 1) for k, v in enumerate(ring)], "vec_id bigint, embedding array<double>, label int")
+    found = embedding_duplicates(rows, min_cosine=0.93).collect()
+    assert len(found) == 128 and {(r.n_links, r.component_id) for r in found} == {(4, 0)}

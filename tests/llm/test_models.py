@@ -41,6 +41,30 @@ def test_toxicity_finds_new_spellings(spark, prose, odd):
     assert toxicity_scores(odd, fit_toxicity(train.limit(0))).where("score > 0.5").count() == 0
 
 
+def test_toxicity_survives_wrong_labels(spark, prose):
+    rng = random.Random(6)
+
+    def text(k, toxic):
+        words = prose(k, 70).split()
+        if toxic:
+            words.insert(rng.randrange(70), rng.choice(INSULTS[:4]))
+        return " ".join(words)
+
+    # every tenth toxic text is labelled harmless
+    rows = [(text(k, k % 3 == 0), int(k % 3 == 0 and k % 30 != 0)) for k in range(900)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    new = spark.createDataFrame([(k, text(k, k % 2 == 0)) for k in range(1000, 1200)], "doc_id bigint, text string")
+    found = {r.doc_id for r in toxicity_scores(new, model).where("predicted = 1").collect()}
+    assert sum(k % 2 == 0 for k in found) >= 90 and sum(k % 2 for k in found) <= 5
+
+
+def test_a_language_made_of_copies_is_learned(spark, prose):
+    rows = [("onu vaki " * 20, "aa")] * 3000 + [(prose(k), "bb") for k in range(700)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    for most in (3, 400):
+        assert fit_language(docs, max_docs=most, epochs=1).languages == ["aa", "bb"]
+
+
 def test_language_of_plain_and_mixed_texts(spark, odd):
     stems = {"aa": ("ush", "oth", "ing"), "bb": ("eaux", "ette", "ion"), "cc": ("chen", "ung", "keit")}
     rng = random.Random(2)
@@ -74,6 +98,22 @@ def test_quality_is_learned_without_labels(spark, prose, odd):
     assert keep_good(odd.limit(0), fit_quality(odd.limit(0))).count() == 0
 
 
+def test_quality_keeps_clean_texts_without_blanks(spark, prose):
+    rng = random.Random(8)
+    scripts = ([chr(c) for c in range(0x4E00, 0x5200)], [chr(c) for c in range(0x3041, 0x3097)], [chr(c) for c in range(0x0E01, 0x0E2F)])
+
+    def clean(k):  # made-up sentences of random characters
+        letters = scripts[k % 3]
+        lines = ["".join(rng.choice(letters) for _ in range(rng.randrange(8, 30))) for _ in range(20)]
+        return ("。 " if k % 3 < 2 else " ").join(lines)
+
+    latin = [(k, prose(k, 80) if k % 9 else prose(k, 80).replace(" ", "### ")) for k in range(600)]
+    docs = spark.createDataFrame(latin + [(1000 + k, clean(k)) for k in range(150)], "doc_id bigint, text string")
+    kept = {r.doc_id for r in keep_good(docs, fit_quality(docs)).collect()}
+    assert sum(k >= 1000 for k in kept) >= 147
+    assert sum(k < 1000 and k % 9 == 0 for k in kept) <= 1
+
+
 def test_small_shares_of_large_tables_give_rows(spark):
     rows = spark.range(16_000_000)
     labels = sample_labels(rows.select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic")), max_docs=7)
