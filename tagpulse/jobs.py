@@ -14,12 +14,15 @@ from tagpulse.operators import events as EV
 from tagpulse.plans import approximate as AP
 from tagpulse.plans import attendee_analytics as AA
 from tagpulse.plans import audience as AU
+from tagpulse.plans import campaigns as CA
 from tagpulse.plans import dictionary_quality as DQ
 from tagpulse.plans import erasure as ER
 from tagpulse.plans import event_analytics as EA
+from tagpulse.plans import history as H
 from tagpulse.plans import learning as ML
 from tagpulse.plans import log_activity as LA
 from tagpulse.plans import merge as MERGE
+from tagpulse.plans import nearest as NE
 from tagpulse.plans import quarantine as Q
 from tagpulse.plans import reports as R
 from tagpulse.plans import run as RUN
@@ -271,6 +274,28 @@ def event_audience(spark: SparkSession, base_dir: str) -> DataFrame:
     return AU.event_audience(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines", "search_pages"))
 
 
+def campaign_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CA.campaign_keywords(*_t(spark, base_dir, "log_lines", "tag_lines"))
+
+
+def visitor_event_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CA.visitor_event_suggestions(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines", "search_pages"))
+
+
+def nearest_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return NE.nearest_events(*_t(spark, base_dir, "log_lines", "tag_lines", "city_lines", "search_pages"))
+
+
+def event_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store both snapshots' good pages as one history, one after the other, and return all versions."""
+    out = fresh_dir(spark, "event-history")
+    earlier, later = _t(spark, base_dir, "search_pages", "later_search_pages")
+    P.write_page_tables(spark, f"{out}/pages", earlier=earlier, later=later)
+    for number, source in enumerate(("earlier", "later")):
+        H.add_snapshot(spark, P.read_good_pages(spark, f"{out}/pages", source, "keyword"), f"{out}/history", number)
+    return H.event_versions(H.read_history(spark, f"{out}/history"))
+
+
 def event_summary_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store both snapshots' pages as good and quarantined ones, and compare the summaries of the good ones."""
     out = fresh_dir(spark, "snapshots")

@@ -57,6 +57,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         state = digest
         current = _star(_star(current, larger=True), larger=False).checkpoint()
     else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     tops = current.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     return current.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(tops)

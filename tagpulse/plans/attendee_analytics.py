@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.operators.components import connected_components
+from tagpulse.operators.skew import split_join
 from tagpulse.plans.common import event_sql, vocabulary_hits
+from tagpulse.session import shared_dir
 from tagpulse.sources import pages as P
 from tagpulse.sources.pages import decode_attendee_pages, flatten_attendee_pages, flatten_search_pages
 
@@ -58,6 +61,7 @@ def attendance_gaps(search_pages: DataFrame, attendee_pages: DataFrame, tag_line
     Entries are reduced to one row per event before any join, so an event
     with a very long attendee list never meets the event table row by row.
     """
+    shared_dir(spark)
     events = vocabulary_hits(search_pages, tag_lines).select("event_id").distinct()
     listed = flatten_attendee_pages(attendee_pages).groupBy("event_id").agg(
         F.count(F.lit(1)).alias("listed"), F.count_distinct("user_id").alias("distinct_users")
@@ -109,50 +113,25 @@ def city_attendee_reach(search_pages: DataFrame, attendee_pages: DataFrame, tag_
 
 
 def attendee_event_components(
-    spark: SparkSession,
-    search_pages: DataFrame,
-    attendee_pages: DataFrame,
-    tag_lines: DataFrame,
-    max_rounds: int = 1000,
+    spark: SparkSession, search_pages: DataFrame, attendee_pages: DataFrame, tag_lines: DataFrame, max_rounds: int = 100
 ) -> DataFrame:
-    """Connected communities of attendees linked through shared events.
-
-    Min-label propagation over the bipartite event/user graph: each round an
-    event takes the smallest label of its users and each user the smallest
-    label of its events, then jumps to its label's own label (a label is
-    always a member of the same community, so this only shortens paths).
-    Edges stay star-shaped (never user pairs), so a huge event costs one edge
-    per attendee.  Labels are checkpointed every round to cut the lineage;
-    rounds stop when no label changes.
-    """
-    from tagpulse.session import shared_dir
+    """Communities of attendees linked through shared events: ``user_id, component, size``.
 
+    The people of an event are linked with the first of them, never with each
+    other, so a huge event costs one edge for each attendee.  ``component`` is the
+    smallest user id.
+    """
     shared_dir(spark)
     events = vocabulary_hits(search_pages, tag_lines).select("event_id").distinct()
-    edges = event_users(attendee_pages).join(events, "event_id", "left_semi").checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        event_labels = edges.join(labels, "user_id").groupBy("event_id").agg(F.min("label").alias("ev"))
-        reached = edges.join(event_labels, "event_id").groupBy("user_id").agg(F.min("ev").alias("new"))
-        stepped = labels.join(reached, "user_id", "left").select(
-            "user_id",
-            F.least("label", F.coalesce("new", "label")).alias("step"),
-            F.col("label").alias("_old"),
-        )
-        hops = stepped.select(F.col("user_id").alias("step"), F.col("step").alias("_hop"))
-        updated = (
-            stepped.join(hops, "step", "left")
-            .select("user_id", F.least("step", F.coalesce("_hop", "step")).alias("label"), "_old")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"communities did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("component"), "size")
+    listed = event_users(attendee_pages).join(events, "event_id", "left_semi").checkpoint()
+    firsts = listed.groupBy("event_id").agg(F.min("user_id").alias("first"))
+    edges = split_join(listed, firsts, "event_id").select("first", "user_id")
+    found = connected_components(edges, max_rounds).withColumnRenamed("node", "user_id")
+    labels = listed.select("user_id").distinct().join(found, "user_id", "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component")
+    ).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return split_join(labels, sizes, "component").select("user_id", "component", "size")
 
 
 # Reference SQL -------------------------------------------------------------

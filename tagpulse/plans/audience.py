@@ -24,9 +24,9 @@ from tagpulse.sources.sqltext import with_ctes
 PLACE_KEYWORD = ["place", "keyword"]
 
 
-def visitor_keywords(log_lines: DataFrame, tag_lines: DataFrame, city_lines: DataFrame) -> DataFrame:
+def visitor_keywords(visits: DataFrame, tag_lines: DataFrame, city_lines: DataFrame) -> DataFrame:
     """Distinct ``place, keyword, visitor_id``: who was seen with a keyword in a known city (its folded name)."""
-    tagged = lookup_tags(tagged_visits(log_lines), load_tag_dictionary(tag_lines))
+    tagged = lookup_tags(visits, load_tag_dictionary(tag_lines))
     named = lookup_city(tagged, load_city_dictionary(city_lines)).where(F.col("city") != UNKNOWN_CITY)
     rows = named.select(fold_name("city").alias("place"), "visitor_id", F.explode("keywords").alias("keyword"))
     return rows.distinct()
@@ -55,7 +55,7 @@ def event_audience(
     hits = vocabulary_hits(search_pages, tag_lines).where(F.col("event_id").isNotNull())
     found = hits.select("event_id", "keyword", "city").distinct().checkpoint()
     wanted = found.where(F.col("city") != DEFAULT_CITY).select("event_id", "keyword", fold_name("city").alias("place")).distinct()
-    seen = visitor_keywords(log_lines, tag_lines, city_lines)
+    seen = visitor_keywords(tagged_visits(log_lines), tag_lines, city_lines)
     seen = seen.join(wanted.select(*PLACE_KEYWORD).distinct(), PLACE_KEYWORD, "left_semi").checkpoint()
     reached = (
         wanted.join(visitor_bitmaps(seen), PLACE_KEYWORD)

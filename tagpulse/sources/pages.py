@@ -148,8 +148,8 @@ def decoded_entries(decoded: DataFrame, key: str) -> DataFrame:
     ).where(F.col("e").isNotNull())
 
 
-def search_hits(entries: DataFrame) -> DataFrame:
-    """Typed event hits from decoded search entries."""
+def search_hits(entries: DataFrame, *further: str) -> DataFrame:
+    """Typed event hits from decoded search entries; columns named in ``further`` are kept."""
     return entries.select(
         "keyword",
         "page",
@@ -160,6 +160,7 @@ def search_hits(entries: DataFrame) -> DataFrame:
         F.col("e.attending_count").alias("attending_count"),
         F.try_to_timestamp(F.col("e.start_time"), F.lit(START_TIME_FORMAT)).alias("start_time"),
         F.col("e.place.location.city").alias("city"),
+        *further,
     )
 
 

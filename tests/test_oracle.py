@@ -7,10 +7,13 @@ import pytest
 from tagpulse import jobs
 from tagpulse.plans import attendee_analytics as AA
 from tagpulse.plans import audience as AU
+from tagpulse.plans import campaigns as CA
 from tagpulse.plans import dictionary_quality as DQ
 from tagpulse.plans import erasure as ER
 from tagpulse.plans import event_analytics as EA
+from tagpulse.plans import history as H
 from tagpulse.plans import log_activity as LA
+from tagpulse.plans import nearest as NE
 from tagpulse.plans import quarantine as Q
 from tagpulse.plans import reports as R
 from tagpulse.plans import similar_events as SE
@@ -83,6 +86,9 @@ CASES = [
     (jobs.event_summary_delta, SN.EVENT_SUMMARY_DELTA_SQL),
     (jobs.similar_events, SE.SIMILAR_EVENTS_SQL),
     (jobs.forget_attendees, ER.FORGET_ATTENDEES_SQL),
+    (jobs.visitor_event_suggestions, CA.VISITOR_EVENT_SUGGESTIONS_SQL),
+    (jobs.nearest_events, NE.NEAREST_EVENTS_SQL),
+    (jobs.event_history, H.EVENT_HISTORY_SQL),
 ]
 
 
