@@ -30,8 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and run outputs.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a folder under the SQL warehouse, which lives on the
-    cluster's shared file system, is registered as the checkpoint folder.
+    When neither is set, a local session gets a folder under the SQL warehouse.  On
+    a cluster that is an error, as executors don't share a local folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
@@ -39,6 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_tagpulse_checkpoints"
     sc.setCheckpointDir(configured)

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from tagpulse import jobs
-from tagpulse.plans.learning import keyword_word_counts, predict_attendance
+from tagpulse.plans.learning import attendance_model, keyword_word_counts, predict_attendance
 from tagpulse.sources.tables import load_inputs
 
 
@@ -24,6 +24,16 @@ def test_attendance_model_is_no_worse_than_the_mean_on_held_out_events(spark, da
     assert scored.where("prediction < 0").count() == 0
 
 
+def test_attendance_model_learns_from_a_past_season(spark, data_dir):
+    past, tags = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("past_search_pages", "tag_lines"))
+    scored = attendance_model(past, tags).cache()
+    train_mean = scored.where("split = 'train'").agg(F.avg(F.log1p("attending_count"))).first()[0]
+    error = (F.log1p("attending_count") - F.log1p("prediction")) ** 2
+    spread = (F.log1p("attending_count") - F.lit(train_mean)) ** 2
+    model, mean = scored.where("split = 'test'").agg(F.avg(error), F.avg(spread)).first()
+    assert model < 0.5 * mean
+
+
 def test_attendance_model_finds_a_known_signal(spark):
     # Made-up events: festivals in Berlin draw 1000 people, talks in Bonn 10.
     kinds = [(["festival", "music"], ["festival"], ["Berlin"], 1000.0), (["meetup", "talk"], ["talk"], ["Bonn"], 10.0)]
