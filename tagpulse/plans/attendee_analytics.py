@@ -61,7 +61,6 @@ def attendance_gaps(search_pages: DataFrame, attendee_pages: DataFrame, tag_line
     Entries are reduced to one row per event before any join, so an event
     with a very long attendee list never meets the event table row by row.
     """
-    shared_dir(spark)
     events = vocabulary_hits(search_pages, tag_lines).select("event_id").distinct()
     listed = flatten_attendee_pages(attendee_pages).groupBy("event_id").agg(
         F.count(F.lit(1)).alias("listed"), F.count_distinct("user_id").alias("distinct_users")
