@@ -9,11 +9,19 @@ hashed into bands; documents that share a band are candidates.
 The number of candidate pairs stays in proportion to the documents: documents
 with the same set are one node, and each bucket is a star around the member
 that shares most buckets with others.  Every candidate is confirmed on the
-full sets.  What a star leaves open (members of one bucket that are not yet in
-one component) is then compared pair by pair, except pairs that cannot reach
-the threshold: two bitmaps, each holding for every cell whether the set has an
-odd number of hashes there, differ in no more cells than the sets have
-differing shingles.  So no link is lost to the stars.
+full sets.  A star can leave members of one bucket in different components.
+These are looked at again, so no link is lost to the stars:
+
+* In a small bucket they are compared pair by pair.
+* A crowded bucket usually holds pages of one template, which share much of
+  their text but not enough.  Its members are compared only when they share one
+  of their rarest shingles.  Sets that overlap enough always do, whatever the
+  order of rarity, if each set gives as many shingles as it may lack in the
+  other, and one more.  Pages that differ in their own text share none.
+
+Pairs that cannot reach the threshold are skipped: two bitmaps, each holding
+for every cell whether the set has an odd number of hashes there, differ in no
+more cells than the sets have differing shingles.
 """
 
 from __future__ import annotations
@@ -22,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.llm import words as W
@@ -33,6 +41,10 @@ from tagpulse.session import shared_dir
 STAR_PART = 2000
 #: Cells of the bitmap that bounds from below how many shingles differ.
 PARITY_BITS = 1024
+#: Members of a bucket up to which they are compared pair by pair.
+SMALL_BUCKET = 32
+#: Cells in which shingles are counted to tell rare ones from common ones (a fixed 8 MB for each task).
+RARITY_CELLS = 1 << 20
 
 
 def _orders(bins: int) -> np.ndarray:
@@ -145,6 +157,89 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent
     )
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many of the ``shingles`` in ``sets`` fall into each of RARITY_CELLS cells."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_CELLS, np.int64)
+        for batch in batches:
+            hashes = batch.column(0).flatten().to_numpy().view(W.U)
+            total += np.bincount((hashes % W.U(RARITY_CELLS)).astype(np.int64), minlength=RARITY_CELLS)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+    counts = np.zeros(RARITY_CELLS, np.int64)
+    summed = sets.select("shingles").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    table = summed.toArrow()
+    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """``node, shingle, short``: the rarest shingles of each set, enough of them to meet every set that overlaps by ``min_percent``.
+
+    Of two such sets, the larger one's rows and the smaller one's ``short`` rows have a shingle in common.
+    """
+    sent = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sent.value
+        for batch in batches:
+            rows = [np.zeros(0, W.U)]
+            longest, shortest = [], []
+            for shingles in batch.column(1):
+                own = shingles.values.to_numpy().view(W.U)
+                longest.append(len(own) - -(-min_percent * len(own) // 100) + 1)
+                shortest.append(len(own) - -(-2 * min_percent * len(own) // (100 + min_percent)) + 1)
+                order = np.lexsort((own, counts[(own % W.U(RARITY_CELLS)).astype(np.int64)]))
+                rows.append(own[order[: longest[-1]]])
+            nodes = np.repeat(batch.column(0).to_numpy(), longest)
+            short = np.concatenate([np.zeros(0, bool), *(np.arange(n) < m for n, m in zip(longest, shortest))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes), pa.array(np.concatenate(rows).view(np.int64)), pa.array(short)], ["node", "shingle", "short"]
+            )
+
+    return sets.select("node", "shingles").mapInArrow(choose, "node bigint, shingle bigint, short boolean")
+
+
+def pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Pairs of ``members`` (``node, size, component, parity``) in different components that share a rare shingle.
+
+    Components are paired first and members then, so the members of a large component never meet each other.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in W.slices(batch.column(1)):
+                sets, offsets = W.shingle_sets(W.scan(batch.column(1)[low:high]), shingle_words)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], W.lists(sets, offsets)], ["node", "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.col("text").cast("string"))
+    sets = texts.join(members.select("node"), "node", "left_semi").mapInArrow(cut, "node bigint, shingles array<bigint>").checkpoint()
+    rare = rarest_shingles(sets, min_percent).join(members.select("node", "component"), "node").checkpoint()
+    smaller, larger = (
+        rows.select("shingle", F.col("component").alias(f"component_{k}"), F.col("node").alias(k))
+        for rows, k in ((rare.where("short"), "a"), (rare, "b"))
+    )
+    meeting = (
+        smaller.select("shingle", "component_a").distinct()
+        .join(larger.select("shingle", "component_b").distinct(), "shingle")
+        .where("component_a != component_b")
+        .checkpoint()
+    )
+    pairs = meeting.join(smaller, ["shingle", "component_a"]).join(larger, ["shingle", "component_b"]).select("a", "b").distinct()
+    for k in "ab":
+        pairs = pairs.join(members.select(F.col("node").alias(k), F.col("size").alias(f"size_{k}"), F.col("parity").alias(f"parity_{k}")), k)
+    return pairs.where("size_a <= size_b").where(may_overlap("_a", "_b", min_percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def may_overlap(one: str, other: str, min_percent: int) -> Column:
+    """Whether the bitmaps and sizes in the columns with these endings leave room for an overlap of ``min_percent``."""
+    parity, parity_2 = F.col(f"parity{one}"), F.col(f"parity{other}")
+    differing = sum((F.bit_count(parity[k].bitwiseXOR(parity_2[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    return (100 + min_percent) * differing <= (100 - min_percent) * (F.col(f"size{one}") + F.col(f"size{other}"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, bands: int = 48, rows: int = 6
 ) -> DataFrame:
@@ -179,20 +274,27 @@ def near_duplicates(
     labels = connected_components(links).checkpoint()
 
     labelled = ranked.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_rows = labelled.join(split.select("bucket").checkpoint(), "bucket").select("bucket", "node", "size", "component")
+    split = (
+        labelled.groupBy("bucket")
+        .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("members"))
+        .where("x != y")
+        .select("bucket", (F.col("members") > SMALL_BUCKET).alias("crowded"))
+        .checkpoint()
+    )
     marks = usable.select(F.col("doc_id").alias("node"), "parity").dropDuplicates(["node"])
-    open_rows = open_rows.join(marks, "node").checkpoint()
-    other = open_rows.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "component", "parity")))
-    differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_2")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    open_rows = labelled.join(split, "bucket").select("bucket", "crowded", "node", "size", "component").join(marks, "node").checkpoint()
+    small = open_rows.where("NOT crowded").drop("crowded")
+    other = small.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "component", "parity")))
     rest = (
-        open_rows.join(other, "bucket")
+        small.join(other, "bucket")
         .where((F.col("component") != F.col("component_2")) & (F.col("node") < F.col("node_2")))
-        .where((100 + min_percent) * differing <= (100 - min_percent) * (F.col("size") + F.col("size_2")))
+        .where(may_overlap("", "_2", min_percent))
         .select(F.col("node").alias("a"), F.col("node_2").alias("b"))
-        .distinct()
-        .checkpoint()
     )
+    crowded_rows = open_rows.where("crowded").dropDuplicates(["node"]).select("node", "size", "component", "parity")
+    if crowded_rows.limit(1).count():
+        rest = rest.unionByName(pairs_by_rare_shingles(crowded_rows.checkpoint(), texts, shingle_words, min_percent))
+    rest = rest.distinct().checkpoint()
     more = confirmed(rest, texts, shingle_words, min_percent).checkpoint()
     if more.limit(1).count():
         labels = connected_components(links.unionByName(more)).checkpoint()

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from tagpulse.llm import near_duplicates as ND
 from tagpulse.llm.decontamination import benchmark_leaks, without_leaks
 from tagpulse.llm.embedding_duplicates import embedding_duplicates
 from tagpulse.llm.line_windows import remove_repeated_lines
@@ -53,6 +54,29 @@ def test_near_duplicates_equal_brute_force(spark, prose):
     assert [r.kept for r in found if r.doc_id is None] == [True]
 
 
+def test_pages_of_one_template_are_compared_only_when_their_own_text_is_alike(spark, prose, monkeypatch):
+    """The made-up pages share three quarters of their text; every tenth nearly repeats the page before it."""
+    seen = []
+    check = ND.confirmed
+    monkeypatch.setattr(ND, "confirmed", lambda pairs, *rest: seen.append(pairs.count()) or check(pairs, *rest))
+    template, compared = prose(600, 150), []
+    for pages in (400, 800):
+        texts = {}
+        for k in range(pages):
+            own = [f"own{k}x{j}" for j in range(45)]
+            texts[k] = f"{template} {' '.join(own)}"
+            if k % 10 == 9:
+                texts[k] = texts[k - 1].rsplit(" ", 20)[0] + "".join(f" other{k}x{j}" for j in range(12))
+        sets = {i: _pairs(t) for i, t in texts.items()}
+        links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+        seen.clear()
+        found = near_duplicates(spark.createDataFrame([(i, t, "s", 0) for i, t in texts.items()], DOCS), shingle_words=2).collect()
+        assert len(links) == pages // 10
+        assert {r.doc_id: r.component_id for r in found} == _roots(sets, links)
+        compared.append(seen[-1])
+    assert compared[1] <= 3 * max(compared[0], 50)
+
+
 def test_one_document_of_each_group_stays(spark, prose):
     rows = [(1, prose(1), "s", 0), (2, prose(1), "t", 1), (3, prose(2), "u", 2), (4, None, "v", 3), (5, None, "v", 3)]
     docs = spark.createDataFrame(rows, DOCS)
