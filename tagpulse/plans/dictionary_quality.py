@@ -90,28 +90,14 @@ def keyword_variant_groups(tag_lines: DataFrame) -> DataFrame:
 def keyword_cooccurrence(tag_lines: DataFrame) -> DataFrame:
     """Pairs of different keywords sharing a winning list, with the number of such lists.
 
-    Pairs are formed inside each list's row with array functions (the list's
-    distinct items, sorted, each paired with every later item), so no join
-    and no group of rows is involved; a list yields exactly its own pairs.
+    Each list's distinct items are sorted; a row is made for each item with the
+    items after it, and then for each of those, so no cell holds all pairs of a
+    list and no join is needed.
     """
-    lists = load_tag_dictionary(tag_lines).select(
-        "tags_id", F.array_sort(F.array_distinct("keywords")).alias("items")
-    )
-    pairs = lists.select(
-        "tags_id",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "items",
-                    lambda a, i: F.transform(
-                        F.slice("items", i + 2, F.greatest(F.size("items") - i - 1, F.lit(0))),
-                        lambda b: F.struct(a.alias("keyword_a"), b.alias("keyword_b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    return pairs.groupBy(F.col("p.keyword_a").alias("keyword_a"), F.col("p.keyword_b").alias("keyword_b")).agg(
+    items = load_tag_dictionary(tag_lines).select(F.array_sort(F.array_distinct("keywords")).alias("items"))
+    firsts = items.select("items", F.posexplode("items").alias("at", "keyword_a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    return firsts.select("keyword_a", F.explode(later).alias("keyword_b")).groupBy("keyword_a", "keyword_b").agg(
         F.count(F.lit(1)).alias("tags_ids")
     )
 

@@ -18,7 +18,6 @@ Nothing is ever deleted or rewritten.
 from __future__ import annotations
 
 import calendar
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +89,7 @@ def merge_by_arrival_day(
     """Merge ``log_lines`` file batch by file batch, one UTC arrival day at a time.
 
     All rows of a file share its ``arrived_at``, so every file falls into
-    exactly one batch; the range of ``arrived_at`` lets the scan skip other
+    exactly one batch, and days without files cost nothing; the range of ``arrived_at`` lets the scan skip other
     days' row groups.  The dictionaries are built once and checkpointed.
     Returns the stored table after the last merge.
     """
@@ -100,14 +99,10 @@ def merge_by_arrival_day(
     tags = load_tag_dictionary(tag_lines).checkpoint()
     cities = load_city_dictionary(city_lines).checkpoint()
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
-    bounds = log_lines.agg(F.min(utc_day).alias("lo"), F.max(utc_day).alias("hi")).first()
-    if bounds["lo"] is None:
-        return stored_keywords(spark, table_dir)
-    day = bounds["lo"]
-    while day <= bounds["hi"]:
+    days = log_lines.select(utc_day.alias("day")).where("day IS NOT NULL").distinct()
+    for day in sorted(r["day"] for r in days.collect()):
         midnight = calendar.timegm(day.timetuple())
         start, end = (F.timestamp_seconds(F.lit(midnight + s)) for s in (0, 86400))
         batch = log_lines.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
         merge_log_batch(spark, batch, tags, cities, table_dir)
-        day += dt.timedelta(days=1)
     return stored_keywords(spark, table_dir)
