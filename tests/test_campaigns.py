@@ -7,6 +7,9 @@ import json
 import random
 from collections import defaultdict
 
+import pytest
+
+from tagpulse.plans import campaigns as CA
 from tagpulse.plans import history as H
 from tagpulse.plans.campaigns import campaign_keywords, visitor_event_suggestions
 from tagpulse.plans.nearest import nearest_events
@@ -68,6 +71,55 @@ def test_suggestions_prefer_more_keywords_then_earlier_days(spark):
     ]
 
 
+def most_rows(df):
+    """The most rows that any step of ``df``'s plan made, after running it."""
+    df.collect()
+
+    def below(node):
+        kind = node.nodeName()
+        if kind == "AdaptiveSparkPlan":
+            return [node.executedPlan()]
+        return [node.plan()] if "QueryStage" in kind else [node.children().apply(k) for k in range(node.children().size())]
+
+    most, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        rows = node.metrics().get("numOutputRows")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+        nodes += below(node)
+    return most
+
+
+@pytest.mark.parametrize("list_size", [7, 250])
+def test_popular_keywords_are_not_paired_with_all_their_events(spark, monkeypatch, list_size):
+    monkeypatch.setattr(CA, "LIST_SIZE", list_size)
+    rng = random.Random(5)
+    names, towns = [f"k{k}" for k in range(9)], {"1": "minsk", "2": "brest"}
+    lists = {f"t{k}": ["music", *rng.sample(names, rng.randrange(5))] for k in range(200)}
+    rows = [("20250310", "2" if rng.random() < 0.1 else "1", f"t{k % 200}", f"v{k % 190}") for k in range(220)]
+    found, days = defaultdict(set), {}
+    for k in range(400):
+        days[f"e{k}"] = f"2025-04-{rng.randrange(1, 29):02d}"
+        found[f"e{k}"] = {("minsk", w) for w in ["music", *rng.sample(names, rng.choice([0, 0, 0, 1, 2]))]}
+        if k % 9 == 0:  # some searches still show an event's former city
+            found[f"e{k}"] |= {("brest", w) for w in ["music", rng.choice(names)]}
+    pages = search_table(spark, [
+        (word, n, [event(e, town, days[e] + "T10:00:00+0000") for e in found if (town, word) in found[e]])
+        for word in ["music", *names] for n, town in enumerate(towns.values())
+    ])
+    seen = defaultdict(set)
+    for _, city, tags, visitor in rows:
+        seen[visitor] |= {(towns[city], w) for w in lists[tags]}
+    want = []
+    for visitor, liked in seen.items():
+        scored = sorted((-len({w for _, w in liked & offers}), days[e], e) for e, offers in found.items() if liked & offers)
+        want += [(visitor, r, e, day, -n) for r, (n, day, e) in enumerate(scored[:10], 1)]
+    tags, cities = lines(spark, [f"{t}\t{','.join(ws)}" for t, ws in lists.items()]), lines(spark, ["1\tMinsk", "2\tBrest"])
+    got = visitor_event_suggestions(log_table(spark, rows), tags, cities, pages)
+    assert_same_rows(spark_rows(got), want)
+    assert most_rows(got) < 190 * 400 / 4
+
+
 def test_nearest_city_with_an_event(spark):
     places = {"1": "Here\t0\t0\t0.0\t0.0", "2": "East\t0\t0\t0.0\t10.0", "3": "West\t0\t0\t0\t-10", "4": "Pole\t0\t0\t91\t0",
               "5": "Twin \t0\t0\t0.0\t0.0", "6": "Words\t0\t0\t1e1\t0", "7": "east\t0\t0\t0.0\t20.0"}
