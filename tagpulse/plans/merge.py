Read and split the lines of a merge batch once

Symptom: merge_daily_city_keywords read every batch of log lines three times and split each line twice.
Evidence: Over 76,000 lines in 16 batches it read 4,752,609 rows: 1,216,000 each for the triples, the malformed lines and the file names.
Fix: The columns that the three parts need are kept on the executors' disks until the merge ends; only malformed lines keep their text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 931 -> 787 s, shuffle 2.02 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.74 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 711 -> 711 MB; at 6 GB of input CPU 2615 -> 2282 s, shuffle 7.78 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 22.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 718 -> 718 MB; with hot keys, at 1 GB of input CPU 1091 -> 863 s, shuffle 2.02 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.74 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 711 -> 711 MB.

@@ -7,9 +7,9 @@ The stored table lives in a folder with three parts:
 * ``quarantine/`` malformed lines of the merged files.
 
 A merge reads only files missing from the ledger, works out their triples,
-appends those the table lacks, and then records the files.  The batch is
-read in narrow passes (triples, quarantined lines, file names) instead of
-being copied, since the landed files do not change.  Merging a batch
+appends those the table lacks, and then records the files.  The batch is read
+and split once: the few columns that the three parts need stay on the
+executors' disks until the merge ends.  Merging a batch
 again therefore adds nothing, and a merge stopped before its ledger entry is
 written is simply redone: its triples are already present and filtered out.
 Nothing is ever deleted or rewritten.
@@ -20,6 +20,7 @@ from __future__ import annotations
 import calendar
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from tagpulse.operators.aggregates import daily_keywords
 from tagpulse.operators.lookups import tagged_keys
 from tagpulse.sinks import files
 from tagpulse.sources.dictionaries import load_city_dictionary, load_tag_dictionary
-from tagpulse.sources.logs import classify_log_lines
+from tagpulse.sources.logs import classify_log_lines, without_parsed_text
 
 KEY = ["city", "day", "keyword"]
 
@@ -60,23 +61,25 @@ def merge_log_batch(
     merge_id = uuid.uuid4().hex
     ledger = _read_if_present(spark, f"{table_dir}/files", "file_name string")
     new_lines = batch.join(ledger, "file_name", "left_anti")
-    classified = classify_log_lines(new_lines)
-
-    parsed = classified.where(F.col("reason").isNull())
-    triples = daily_keywords(tagged_keys(parsed, tag_dictionary, city_dictionary))
-    fresh = triples.join(stored_keywords(spark, table_dir), KEY, "left_anti")
-    fresh.write.mode("errorifexists").parquet(f"{table_dir}/triples/merge={merge_id}")
-
-    quarantined = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    known_bad = _read_if_present(
-        spark, f"{table_dir}/quarantine", "file_name string, line_no bigint, reason string, line string"
-    )
-    quarantined.join(known_bad, ["file_name", "line_no"], "left_anti").write.mode("errorifexists").parquet(
-        f"{table_dir}/quarantine/merge={merge_id}"
-    )
-    new_lines.select("file_name").distinct().write.mode("errorifexists").parquet(
-        f"{table_dir}/files/merge={merge_id}"
-    )
+    lines = without_parsed_text(classify_log_lines(new_lines)).drop("arrived_at").persist(StorageLevel.DISK_ONLY)
+    try:
+        parsed = lines.where(F.col("reason").isNull())
+        triples = daily_keywords(tagged_keys(parsed, tag_dictionary, city_dictionary))
+        fresh = triples.join(stored_keywords(spark, table_dir), KEY, "left_anti")
+        fresh.write.mode("errorifexists").parquet(f"{table_dir}/triples/merge={merge_id}")
+
+        quarantined = lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+        known_bad = _read_if_present(
+            spark, f"{table_dir}/quarantine", "file_name string, line_no bigint, reason string, line string"
+        )
+        quarantined.join(known_bad, ["file_name", "line_no"], "left_anti").write.mode("errorifexists").parquet(
+            f"{table_dir}/quarantine/merge={merge_id}"
+        )
+        lines.select("file_name").distinct().write.mode("errorifexists").parquet(
+            f"{table_dir}/files/merge={merge_id}"
+        )
+    finally:
+        lines.unpersist()
 
 
 def merge_by_arrival_day(

@@ -66,6 +66,15 @@ def classify_log_lines(log_lines: DataFrame, **further: int) -> DataFrame:
     )
 
 
+def without_parsed_text(classified: DataFrame) -> DataFrame:
+    """Classified lines in the columns that later steps read, to be kept while several steps use them.
+
+    Only malformed lines keep their text, so what is kept is a fraction of the log.
+    """
+    text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return classified.select("file_name", "line_no", "arrived_at", "day", "city_id", "tags_id", "reason", text)
+
+
 def _fail_on(reason: Column, what: Column) -> Column:
     """True for good rows; raises for the first bad row a task meets."""
     return F.when(reason.isNull(), F.lit(True)).otherwise(

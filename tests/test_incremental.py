@@ -14,7 +14,8 @@ from tagpulse.sources.dictionaries import keyword_vocabulary, load_city_dictiona
 from tagpulse.sources.tables import load_inputs
 from tagpulse.streaming import log_keywords as LK
 from tagpulse.streaming import pages as SP
-from tests.rows import spark_rows
+from tests import golden as G
+from tests.rows import assert_same_rows, spark_rows
 
 
 def _drain(queries):
@@ -122,3 +123,28 @@ def test_merge_reads_one_arrival_day(spark, data_dir, scratch, monkeypatch):
     monkeypatch.setattr(M, "merge_log_batch", lambda s, batch, *rest: plans.append(batch._jdf.queryExecution().toString()))
     M.merge_by_arrival_day(spark, raw.log_lines, raw.tag_lines, raw.city_lines, f"{scratch}/table")
     assert plans and all("GreaterThanOrEqual(arrived_at" in p and "LessThan(arrived_at" in p for p in plans)
+
+
+def test_merge_reads_each_line_once_and_keeps_odd_rows(spark, scratch):
+    inputs = G.golden_inputs(spark)
+    tags, cities = load_tag_dictionary(inputs.tag_lines), load_city_dictionary(inputs.city_lines)
+    good, bad = G.log_line("20130606000104000", "1", "t1"), "made-up line with one field"
+    rows = [("a", 0, G.ARRIVED, good), ("a", 0, G.ARRIVED, good), ("a", 1, G.ARRIVED, bad), ("a", 1, G.ARRIVED, bad),
+            ("b", 0, G.ARRIVED, None), (None, None, G.ARRIVED, bad)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), inputs.log_lines.schema)
+    M.merge_log_batch(spark, batch, tags, cities, f"{scratch}/table")
+    assert read.value == len(rows)
+    want = spark_rows(R.daily_city_keywords(batch, inputs.tag_lines, inputs.city_lines))
+    assert want and sorted(spark_rows(M.stored_keywords(spark, f"{scratch}/table"))) == sorted(want)
+    stored = spark.read.parquet(f"{scratch}/table/quarantine").drop("merge")
+    assert_same_rows(spark_rows(stored), [
+        ("a", 1, "too_few_fields", bad), ("a", 1, "too_few_fields", bad), ("b", 0, "bad_city_id", None),
+        (None, None, "too_few_fields", bad),
+    ])
+    assert_same_rows(spark_rows(spark.read.parquet(f"{scratch}/table/files").drop("merge")), [("a",), ("b",), (None,)])
