@@ -93,26 +93,33 @@ def _latest_base(spark: SparkSession, out: str, name: str) -> int | None:
     return max(done) if done else None
 
 
+def _uncovered_partials(spark: SparkSession, out: str, name: str, schema: str, base_upto: int | None) -> DataFrame:
+    """Partials of ``name`` as written, replayed batches included, of the batches after ``base_upto``."""
+    from tagpulse.sinks import files
+
+    path = f"{out}/{name}"
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    parts = spark.read.schema(schema + ", batch_id bigint").parquet(path).select(*_columns(schema))
+    return parts if base_upto is None else parts.where(F.col("batch_id") > base_upto)
+
+
+def _columns(schema: str) -> list[str]:
+    return [f.split()[0] for f in schema.split(",")] + ["batch_id"]
+
+
 def read_partials(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
     """Batch partials of ``name`` still to fold, a replayed batch's rows counted once.
 
     When a compacted base exists, it stands for every batch up to the one it
     covers and only newer partials are read with it.
     """
-    from tagpulse.sinks import files
-
-    path = f"{out}/{name}"
-    columns = [f.split()[0] for f in schema.split(",")] + ["batch_id"]
     base_upto = _latest_base(spark, out, name)
-    parts = (
-        spark.read.schema(schema + ", batch_id bigint").parquet(path).select(*columns).distinct()
-        if files.exists(spark, path)
-        else spark.createDataFrame([], schema + ", batch_id bigint")
-    )
+    parts = _uncovered_partials(spark, out, name, schema, base_upto).distinct()
     if base_upto is None:
         return parts
-    base = spark.read.parquet(f"{out}/_base/{name}/upto={base_upto}").select(*columns)
-    return base.unionByName(parts.where(F.col("batch_id") > base_upto))
+    base = spark.read.schema(schema + ", batch_id bigint").parquet(f"{out}/_base/{name}/upto={base_upto}")
+    return base.select(*_columns(schema)).unionByName(parts)
 
 
 def compact_partials(
@@ -122,18 +129,19 @@ def compact_partials(
 
     Sums and minimums fold the same way however the batches are grouped, so
     the base is read exactly like one more partial.  Nothing is deleted: old
-    partials simply stop being read.
+    partials simply stop being read.  Whether there are new batches shows in
+    the batch ids of the partials that no base covers.
     """
     from tagpulse.sinks import files
 
-    current = read_partials(spark, out, name, schema)
-    upto = current.agg(F.max("batch_id")).first()[0]
-    if upto is None or upto == _latest_base(spark, out, name):
-        return upto
+    covered = _latest_base(spark, out, name)
+    upto = _uncovered_partials(spark, out, name, schema, covered).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return covered
     target = f"{out}/_base/{name}/upto={upto}"
     if files.exists(spark, target):
         return upto
-    folded = current.where(F.col("batch_id") <= upto).groupBy(*keys).agg(
+    folded = read_partials(spark, out, name, schema).where(F.col("batch_id") <= upto).groupBy(*keys).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in sums], *[F.min(c).alias(c) for c in mins]
     )
     folded.withColumn("batch_id", F.lit(upto).cast("bigint")).write.mode("errorifexists").parquet(target)

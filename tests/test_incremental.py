@@ -148,3 +148,25 @@ def test_merge_reads_each_line_once_and_keeps_odd_rows(spark, scratch):
         (None, None, "too_few_fields", bad),
     ])
     assert_same_rows(spark_rows(spark.read.parquet(f"{scratch}/table/files").drop("merge")), [("a",), ("b",), (None,)])
+
+
+def test_compaction_folds_only_when_batches_are_new(spark, scratch, monkeypatch):
+    from tagpulse.streaming import common
+
+    schema = "day string, keyword string, lines bigint"
+    batch = spark.createDataFrame([("20250310", "jazz", 3), (None, None, 1)], schema)
+    sink = common.append_partials({"counts": lambda df: df}, scratch)
+    state = lambda: sorted(spark_rows(LK.day_keyword_counts(spark, scratch)), key=str)
+    compact = lambda: common.compact_partials(spark, scratch, "counts", schema, ["day", "keyword"], ["lines"])
+    assert compact() is None
+    for batch_id, want in ((0, 1), (1, 2)):
+        sink(batch, batch_id)
+        sink(batch, batch_id)
+        assert compact() == batch_id
+        assert state() == [("20250310", "jazz", 3 * want), (None, None, want)]
+
+    def no_fold(*_):
+        raise AssertionError("nothing new to fold")
+
+    monkeypatch.setattr(common, "read_partials", no_fold)
+    assert compact() == 1
