@@ -108,14 +108,17 @@ def _columns(schema: str) -> list[str]:
     return [f.split()[0] for f in schema.split(",")] + ["batch_id"]
 
 
-def read_partials(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+def read_partials(spark: SparkSession, out: str, name: str, schema: str, keep_replays: bool = False) -> DataFrame:
     """Batch partials of ``name`` still to fold, a replayed batch's rows counted once.
 
     When a compacted base exists, it stands for every batch up to the one it
-    covers and only newer partials are read with it.
+    covers and only newer partials are read with it.  ``keep_replays`` saves
+    looking for replayed rows where copies do not change the fold, as in a set.
     """
     base_upto = _latest_base(spark, out, name)
-    parts = _uncovered_partials(spark, out, name, schema, base_upto).distinct()
+    parts = _uncovered_partials(spark, out, name, schema, base_upto)
+    if not keep_replays:
+        parts = parts.distinct()
     if base_upto is None:
         return parts
     base = spark.read.schema(schema + ", batch_id bigint").parquet(f"{out}/_base/{name}/upto={base_upto}")
@@ -125,9 +128,17 @@ def read_partials(spark: SparkSession, out: str, name: str, schema: str) -> Data
 def compact_partials(
     spark: SparkSession, out: str, name: str, schema: str, keys: list[str], sums: list[str], mins: list[str] = ()
 ) -> int | None:
-    """Fold the partials of ``name`` into a base snapshot; returns the last batch covered.
+    """Fold the sums and minimums of ``name`` per key into a base snapshot; returns the last batch covered."""
+    totals = [F.sum(c).cast("bigint").alias(c) for c in sums] + [F.min(c).alias(c) for c in mins]
+    return fold_partials(spark, out, name, schema, lambda partials: partials.groupBy(*keys).agg(*totals))
 
-    Sums and minimums fold the same way however the batches are grouped, so
+
+def fold_partials(
+    spark: SparkSession, out: str, name: str, schema: str, fold: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Store ``fold`` of the partials of ``name`` as a base snapshot; returns the last batch covered.
+
+    ``fold`` must give the same result however the batches are grouped, since
     the base is read exactly like one more partial.  Nothing is deleted: old
     partials simply stop being read.  Whether there are new batches shows in
     the batch ids of the partials that no base covers.
@@ -141,8 +152,6 @@ def compact_partials(
     target = f"{out}/_base/{name}/upto={upto}"
     if files.exists(spark, target):
         return upto
-    folded = read_partials(spark, out, name, schema).where(F.col("batch_id") <= upto).groupBy(*keys).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in sums], *[F.min(c).alias(c) for c in mins]
-    )
-    folded.withColumn("batch_id", F.lit(upto).cast("bigint")).write.mode("errorifexists").parquet(target)
+    current = read_partials(spark, out, name, schema).where(F.col("batch_id") <= upto)
+    fold(current).withColumn("batch_id", F.lit(upto).cast("bigint")).write.mode("errorifexists").parquet(target)
     return upto

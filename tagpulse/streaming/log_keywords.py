@@ -1,10 +1,10 @@
 """Streaming keyword reports over landing log files.
 
 ``start_daily_city_keywords`` keeps the daily city keyword set current: late
-lines count like any other (nothing is dropped for lateness) and each
-(city, day, keyword) is emitted once, de-duplicated in the stream's state.
-Lines are first de-duplicated on their narrow (city_id, day, tags_id) key, so
-only keys never seen before reach the dictionary joins and the explode.
+lines count like any other (nothing is dropped for lateness).  Each batch is
+split once and adds its distinct cities, days and keyword lists and its
+malformed lines; ``stored_daily_city_keywords`` gives every (city, day,
+keyword) of them once.
 
 ``start_day_keyword_counts`` counts tagged lines per day and keyword, keeping
 only lines that arrive at most 48 hours after the end of their day.  The
@@ -19,12 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.functions.text import yyyymmdd_to_date
-from tagpulse.operators.lookups import lookup_city, lookup_tags
+from tagpulse.operators.aggregates import daily_keywords, keyword_sets
+from tagpulse.operators.lookups import lookup_tags, tagged_keys
 from tagpulse.plans.common import log_sql
-from tagpulse.sources.logs import QUARANTINE_COLUMNS, classify_log_lines
-from tagpulse.streaming.common import append_partials, compact_partials, read_log_stream, read_partials, start
+from tagpulse.sources.logs import QUARANTINE_COLUMNS, classify_log_lines, without_parsed_text
+from tagpulse.streaming.common import (
+    append_partials,
+    compact_partials,
+    fold_partials,
+    read_log_stream,
+    read_partials,
+    start,
+)
 
 LATENESS_HOURS = 48
+_CITY_KEYWORDS = "city string, day string, keywords array<string>"
 
 
 def start_daily_city_keywords(
@@ -38,32 +47,36 @@ def start_daily_city_keywords(
     available_now: bool = True,
     source_format: str = "parquet",
 ) -> list[StreamingQuery]:
-    """Start the keyword stream and its quarantine stream; returns both queries.
+    """Start the stream of keywords and quarantined lines (partials under ``out/batches``); returns it in a list.
 
     The dictionaries should be materialised (checkpointed) static tables.
     ``source_format="text"`` reads raw log text files instead of Parquet.
     """
-    classified = classify_log_lines(read_log_stream(spark, source, source_format, max_files_per_trigger))
-    keys = (
-        classified.where(F.col("reason").isNull())
-        .select("city_id", "day", "tags_id")
-        .dropDuplicates(["city_id", "day", "tags_id"])
-    )
-    tagged = lookup_city(lookup_tags(keys, tag_dictionary), city_dictionary)
-    keywords = tagged.select("city", "day", F.explode("keywords").alias("keyword")).dropDuplicates(
-        ["city", "day", "keyword"]
-    )
-    quarantined = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return [
-        start(keywords.writeStream.format("parquet").option("path", f"{out}/keywords"),
-              f"{checkpoint}/keywords", available_now),
-        start(quarantined.writeStream.format("parquet").option("path", f"{out}/quarantine"),
-              f"{checkpoint}/quarantine", available_now),
-    ]
+    stream = read_log_stream(spark, source, source_format, max_files_per_trigger)
+
+    def keywords(lines: DataFrame) -> DataFrame:
+        return tagged_keys(lines.where(F.col("reason").isNull()), tag_dictionary, city_dictionary)
+
+    sink = append_partials({"keywords": keywords, "quarantine": _quarantined}, f"{out}/batches", _split_once)
+    return [start(stream.writeStream.foreachBatch(sink), f"{checkpoint}/batches", available_now)]
+
+
+def compact_daily_city_keywords(spark: SparkSession, out: str) -> None:
+    """Fold the per-batch keyword lists into one set per city and day."""
+    fold_partials(spark, f"{out}/batches", "keywords", _CITY_KEYWORDS, keyword_sets)
 
 
 def stored_daily_city_keywords(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/keywords").select("city", "day", "keyword")
+    """Every (city, day, keyword) of the batches so far, once."""
+    return daily_keywords(read_partials(spark, f"{out}/batches", "keywords", _CITY_KEYWORDS, keep_replays=True))
+
+
+def _split_once(log_lines: DataFrame) -> DataFrame:
+    return without_parsed_text(classify_log_lines(log_lines))
+
+
+def _quarantined(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def _counted_lines(classified: DataFrame) -> DataFrame:
@@ -98,10 +111,7 @@ def start_day_keyword_counts(
         spread = counted.select("day", "lines", F.explode(F.array_distinct("keywords")).alias("keyword"))
         return spread.groupBy("day", "keyword").agg(F.sum("lines").alias("lines"))
 
-    def quarantine(classified: DataFrame) -> DataFrame:
-        return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-
-    sink = append_partials({"counts": per_keyword, "quarantine": quarantine}, out, classify_log_lines)
+    sink = append_partials({"counts": per_keyword, "quarantine": _quarantined}, out, _split_once)
     return start(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 

@@ -170,3 +170,27 @@ def test_compaction_folds_only_when_batches_are_new(spark, scratch, monkeypatch)
 
     monkeypatch.setattr(common, "read_partials", no_fold)
     assert compact() == 1
+
+
+def test_keyword_stream_reads_each_line_once_and_keeps_odd_rows(spark, scratch):
+    inputs = G.golden_inputs(spark)
+    tags, cities = load_tag_dictionary(inputs.tag_lines).checkpoint(), load_city_dictionary(inputs.city_lines).checkpoint()
+    good, bad = G.log_line("20130606000104000", "1", "t1"), "made-up line with one field"
+    rows = [("a", 0, G.ARRIVED, good), ("a", 0, G.ARRIVED, good), ("a", 1, G.ARRIVED, bad), ("a", 1, G.ARRIVED, bad),
+            ("b", 0, G.ARRIVED, None), (None, None, None, good)]
+    batch = spark.createDataFrame(rows, inputs.log_lines.schema)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    read = 0
+    for _ in range(2):
+        batch.write.mode("append").parquet(landing)
+        queries = LK.start_daily_city_keywords(spark, landing, tags, cities, out, f"{scratch}/ckpt")
+        _drain(queries)
+        read += sum(p["numInputRows"] for q in queries for p in q.recentProgress)
+        LK.compact_daily_city_keywords(spark, out)
+    assert read == 2 * len(rows)
+    want = spark_rows(R.daily_city_keywords(batch, inputs.tag_lines, inputs.city_lines))
+    assert want and sorted(spark_rows(LK.stored_daily_city_keywords(spark, out))) == sorted(want)
+    stored = spark.read.parquet(f"{out}/batches/quarantine").drop("batch_id")
+    assert_same_rows(spark_rows(stored), 2 * [
+        ("a", 1, "too_few_fields", bad), ("a", 1, "too_few_fields", bad), ("b", 0, "bad_city_id", None),
+    ])
