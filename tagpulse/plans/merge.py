Compare a merge batch only with stored days that it spans

Symptom: Each merge in merge_daily_city_keywords compared its keywords with the whole stored table, so merging day by day grew with the square of the days.
Evidence: Over 76,000 log lines in 16 merges the stored table was read again for 910,259 rows, to add 110,733, and up to 18.9 MB of it were broadcast.
Fix: The first and last day of the batch bound the stored rows that are read, and the scan skips files of other days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 931 -> 787 s, shuffle 2.02 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.74 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 711 -> 711 MB; at 6 GB of input CPU 2615 -> 2282 s, shuffle 7.78 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 36.24 -> 22.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 718 -> 718 MB; with hot keys, at 1 GB of input CPU 1091 -> 863 s, shuffle 2.02 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.74 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 711 -> 711 MB.

@@ -9,8 +9,10 @@ The stored table lives in a folder with three parts:
 A merge reads only files missing from the ledger, works out their triples,
 appends those the table lacks, and then records the files.  The batch is read
 and split once: the few columns that the three parts need stay on the
-executors' disks until the merge ends.  Merging a batch
-again therefore adds nothing, and a merge stopped before its ledger entry is
+executors' disks until the merge ends.  Only stored rows of the days that the
+batch spans are compared with it, so the scan can skip the files of older
+merges, and the work of a merge does not grow with the table.  Merging a batch
+again adds nothing, and a merge stopped before its ledger entry is
 written is simply redone: its triples are already present and filtered out.
 Nothing is ever deleted or rewritten.
 """
@@ -50,6 +52,11 @@ def stored_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
     return _read_if_present(spark, f"{table_dir}/triples", "city string, day string, keyword string")
 
 
+def _keywords_between(spark: SparkSession, table_dir: str, first_day: str | None, last_day: str | None) -> DataFrame:
+    """The stored rows of a range of days; none without a range."""
+    return stored_keywords(spark, table_dir).where(F.col("day").between(first_day, last_day))
+
+
 def merge_log_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -65,7 +72,8 @@ def merge_log_batch(
     try:
         parsed = lines.where(F.col("reason").isNull())
         triples = daily_keywords(tagged_keys(parsed, tag_dictionary, city_dictionary))
-        fresh = triples.join(stored_keywords(spark, table_dir), KEY, "left_anti")
+        first_day, last_day = parsed.agg(F.min("day"), F.max("day")).first()
+        fresh = triples.join(_keywords_between(spark, table_dir, first_day, last_day), KEY, "left_anti")
         fresh.write.mode("errorifexists").parquet(f"{table_dir}/triples/merge={merge_id}")
 
         quarantined = lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")

@@ -194,3 +194,19 @@ def test_keyword_stream_reads_each_line_once_and_keeps_odd_rows(spark, scratch):
     assert_same_rows(spark_rows(stored), 2 * [
         ("a", 1, "too_few_fields", bad), ("a", 1, "too_few_fields", bad), ("b", 0, "bad_city_id", None),
     ])
+
+
+def test_merge_compares_only_the_days_of_the_batch(spark, scratch, monkeypatch):
+    inputs = G.golden_inputs(spark)
+    tags, cities = load_tag_dictionary(inputs.tag_lines), load_city_dictionary(inputs.city_lines)
+    ranges, between = [], M._keywords_between
+    monkeypatch.setattr(M, "_keywords_between", lambda *args: ranges.append(args[2:]) or between(*args))
+    # The third batch is late and repeats a day of the first; the last one has no usable line.
+    for n, starts in enumerate((["20130606"], ["20130609", "20130610"], ["20130607", "20130606"], ["2013"])):
+        rows = [(f"file-{n}", i, G.ARRIVED, G.log_line(start, "1", "t2")) for i, start in enumerate(starts)]
+        M.merge_log_batch(spark, spark.createDataFrame(rows, inputs.log_lines.schema), tags, cities, f"{scratch}/table")
+    assert ranges == [("20130606", "20130606"), ("20130609", "20130610"), ("20130606", "20130607"), (None, None)]
+    want = [("minsk", day, word) for day in ("20130606", "20130607", "20130609", "20130610") for word in ("bike", "car")]
+    assert sorted(spark_rows(M.stored_keywords(spark, f"{scratch}/table"))) == want
+    plan = between(spark, f"{scratch}/table", *ranges[2])._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(day,20130606), LessThanOrEqual(day,20130607)" in plan
